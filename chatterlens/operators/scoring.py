@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatterlens.session import ship_package
 from chatterlens.functions.text import lexicon_hits, lexicon_tokens, split_words, truncate_tokens
 
 # Default lexicon of the stand-in scorer: common insults.
@@ -88,10 +89,12 @@ class LinearTextModelScorer:
     """A logistic model over binary word features, saved as JSON.
 
     The model folder (any Hadoop file system path) holds one JSON text with
-    ``intercept`` and ``weights`` (word -> weight). It is shipped to the
-    executors with ``SparkContext.addFile`` and read once per Python worker.
-    Tokens are computed in the JVM; the UDF adds the weights of each text's
-    distinct words, ``batch_size`` texts at a time, and applies the sigmoid.
+    ``intercept`` and ``weights`` (word -> weight); its size is bounded by the
+    vocabulary cap used in training. It is read once on the driver and sent
+    to the executors as a broadcast variable, which each Python worker
+    deserializes once and reuses for every batch. Tokens are computed in the
+    JVM; the UDF adds the weights of each text's distinct words,
+    ``batch_size`` texts at a time, and applies the sigmoid.
     """
 
     def __init__(self, model_dir: str, batch_size: int = 16, max_tokens: int = 512):
@@ -100,12 +103,16 @@ class LinearTextModelScorer:
         self.max_tokens = max_tokens
 
     def score(self, df: DataFrame, text: str = "text_content", out: str = "toxicity_score") -> DataFrame:
-        df.sparkSession.sparkContext.addFile(self.model_dir, recursive=True)
-        name, batch_size = self.model_dir.rsplit("/", 1)[-1], self.batch_size
+        spark = df.sparkSession
+        ship_package(spark)
+        payload = "".join(r.value for r in spark.read.text(self.model_dir).collect())
+        raw = json.loads(payload)
+        model = spark.sparkContext.broadcast((dict(raw["weights"]), float(raw["intercept"])))
+        batch_size = self.batch_size
 
         @F.pandas_udf(T.FloatType())
         def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            weights, intercept = load_linear_model(name)
+            weights, intercept = model.value
             for tokens in batches:
                 scores = []
                 for start in range(0, len(tokens), batch_size):
@@ -117,26 +124,6 @@ class LinearTextModelScorer:
         return df.withColumn(out, predict(model_tokens(F.col(text), self.max_tokens)))
 
 
-def load_linear_model(name: str) -> tuple[dict[str, float], float]:
-    """Reads a shipped linear text model once per Python worker."""
-    model = _LOADED.get(name)
-    if model is None:
-        import glob
-        import os
-
-        from pyspark import SparkFiles
-
-        folder = SparkFiles.get(name)
-        text = ""
-        for part in sorted(glob.glob(os.path.join(folder, "part-*"))):
-            with open(part, encoding="utf-8") as fh:
-                text += fh.read()
-        raw = json.loads(text)
-        model = (dict(raw["weights"]), float(raw["intercept"]))
-        _LOADED[name] = model
-    return model
-
-
 class PythonModelScorer:
     """Any Python text classifier, applied in Arrow batches.
 
@@ -155,6 +142,7 @@ class PythonModelScorer:
         self.max_tokens = max_tokens
 
     def score(self, df: DataFrame, text: str = "text_content", out: str = "toxicity_score") -> DataFrame:
+        ship_package(df.sparkSession)
         load, name, batch_size = self.load, self.name, self.batch_size
         schema = T.StructType([T.StructField("label", T.StringType()),
                                T.StructField("score", T.DoubleType())])

@@ -29,12 +29,18 @@ def is_held_out(text: Column, folds: int = 5) -> Column:
 
 def fit_linear_text_model(train: DataFrame, text: str = "text", label: str = "toxic",
                           max_tokens: int = 512, reg_param: float = 0.01,
-                          elastic_net: float = 0.0, min_df: float = 2.0):
-    """Fits the pipeline; returns (pipeline model, weights by word, intercept)."""
+                          elastic_net: float = 0.0, min_df: float = 2.0,
+                          vocab_size: int = 1 << 18):
+    """Fits the pipeline; returns (pipeline model, weights by word, intercept).
+
+    The vocabulary keeps at most ``vocab_size`` words, which bounds the size
+    of the exported model the scorer broadcasts.
+    """
     data = train.select(model_tokens(F.col(text), max_tokens).alias("tokens"),
                         F.col(label).cast("double").alias("label"))
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=min_df),
+        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=min_df,
+                        vocabSize=vocab_size),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
                            elasticNetParam=elastic_net, maxIter=100),
     ])
