@@ -166,3 +166,15 @@ def latest_comments(df: DataFrame, k: int = 50) -> DataFrame:
     top = top_k(df.select(*cols), order, k)
     return top.select("rank", "id", "source", "timestamp", "author", "text_content", "post_title",
                       score_percent(score_or_zero()).alias("score_pct"))
+
+
+def approx_unique_authors(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null authors from an HLL sketch.
+
+    The sketch is mergeable (``hll_union_agg``), so per-batch or per-day
+    sketches can be kept and combined instead of rescanning history. With
+    2^14 buckets the relative standard error is under 1%; while fewer than
+    a few thousand authors have been seen the sketch keeps exact coupons.
+    """
+    sketch = F.hll_sketch_agg(F.col("author"), F.lit(lg_config_k))
+    return df.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("unique_authors"))

@@ -163,6 +163,11 @@ DROP_SEEN_SQL = "WITH" + _THREAD_ROWS + f"""
 SELECT fetch_id, polled_at, video_id, position, comment_id, text, published_at, author
 FROM later ANTI JOIN seen USING (comment_id)"""
 
+FIRST_SEEN_SQL = "WITH" + _THREAD_ROWS + """
+SELECT fetch_id, polled_at, video_id, position, comment_id, text, published_at, author
+FROM thread_rows
+QUALIFY row_number() OVER (PARTITION BY comment_id ORDER BY polled_at, fetch_id, position) = 1"""
+
 COLLECT_REDDIT_COMMENTS_SQL = """
 WITH posts AS (SELECT DISTINCT link_id, title FROM reddit_posts)
 SELECT c.id, 'reddit' AS source, c.body AS text_content,

@@ -245,3 +245,7 @@ SELECT rank, id, source, timestamp, author, text_content, post_title,
 FROM (
   SELECT *, CAST(row_number() OVER (ORDER BY timestamp DESC NULLS LAST, source, id) AS INTEGER) AS rank
   FROM analysis) WHERE rank <= 50"""
+
+
+def approx_unique_authors(spark: SparkSession, tables_dir: str, sources: Sequence[str] = ()) -> DataFrame:
+    return R.approx_unique_authors(comments(spark, tables_dir, ["author"], sources))
