@@ -2,10 +2,18 @@
 
 The store's write log can rewrite a comment (a re-score). Totals must count
 each comment once, with its latest version, so a rewrite has to take back
-the old version's contribution. ``version_deltas`` does that with custom
-state: ``applyInPandasWithState`` keyed by (source, _id) keeps the current
-version of each comment in the state store and, when a newer version
-arrives, emits a retraction of the old one (-1) and the new one (+1).
+the old version's contribution. ``version_deltas`` derives those changes
+with Spark's own stateful operators, all in the JVM:
+
+* each version (one per source, _id, written_at; replayed copies dropped) is
+  a +1 delta;
+* a version is retracted (-1) when the first later version of its comment
+  arrives: a stream-stream self-join on (source, _id) pairs each version
+  with the later ones, and deduplication keeps the first pair only, so a
+  version is retracted exactly once however many versions follow.
+
+All three operators keep their state in the checkpointed state store; it
+grows with the number of versions, so use the RocksDB provider.
 
 ``TotalsWriter`` then folds each batch's deltas into per-group totals:
 totals after batch n = totals after batch n-1 + the batch's deltas, grouped.
@@ -17,21 +25,15 @@ totals (one row per group), never a rescan of the history.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from chatterlens.operators.analysis import map_value
-from chatterlens.session import ship_package
 from chatterlens.sources.tables import path_exists
 
-VERSION_FIELDS = "written_at timestamp, hour timestamp, post_title string, author string, score double"
-DELTA_SCHEMA = ("source string, _id string, sign int, hour timestamp, post_title string, "
-                "author string, score double")
+VERSION_KEY = ["source", "_id", "written_at"]
+DELTA_COLUMNS = ["source", "_id", "sign", "hour", "post_title", "author", "score"]
 
 # Totals tables: name -> grouping columns. A null key is a group of its own.
 TOTALS = {
@@ -53,42 +55,19 @@ def version_rows(scored_log: DataFrame) -> DataFrame:
     )
 
 
-def _clean(value):
-    """pandas missing values as None; timestamps as Python datetimes."""
-    if value is None or (not isinstance(value, str) and pd.isna(value)):
-        return None
-    if isinstance(value, pd.Timestamp):
-        return value.to_pydatetime()
-    return value
-
-
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    source, comment_id = key
-    newest = None
-    for pdf in batches:
-        row = pdf.loc[pdf["written_at"].idxmax()]
-        if newest is None or row["written_at"] > newest["written_at"]:
-            newest = row
-    old = state.get if state.exists else None
-    if newest is None or (old is not None and pd.Timestamp(old[0]) >= newest["written_at"]):
-        return
-    new = (_clean(newest["written_at"]), _clean(newest["hour"]), _clean(newest["post_title"]),
-           _clean(newest["author"]), float(newest["score"]))
-    out = []
-    if old is not None:
-        out.append((source, comment_id, -1, old[1], old[2], old[3], old[4]))
-    out.append((source, comment_id, 1, *new[1:]))
-    state.update(new)
-    yield pd.DataFrame(out, columns=["source", "_id", "sign", "hour", "post_title", "author", "score"])
-
-
 def version_deltas(scored_log: DataFrame) -> DataFrame:
-    """+1 for each comment's new current version, -1 for the one it replaces."""
-    ship_package(scored_log.sparkSession)
-    return (version_rows(scored_log)
-            .groupBy("source", "_id")
-            .applyInPandasWithState(_advance, DELTA_SCHEMA, VERSION_FIELDS, "append",
-                                    GroupStateTimeout.NoTimeout))
+    """+1 for every version of a comment, -1 when a later version replaces it."""
+    versions = version_rows(scored_log).dropDuplicates(VERSION_KEY)
+    later = versions.select(F.col("source").alias("_l_source"), F.col("_id").alias("_l_id"),
+                            F.col("written_at").alias("_l_written_at"))
+    replaced = versions.join(
+        later,
+        (F.col("source") == F.col("_l_source")) & (F.col("_id") == F.col("_l_id"))
+        & (F.col("_l_written_at") > F.col("written_at")))
+    retracted = (replaced.select(*versions.columns).dropDuplicates(VERSION_KEY)
+                 .withColumn("sign", F.lit(-1)))
+    added = versions.withColumn("sign", F.lit(1))
+    return added.unionByName(retracted).select(*DELTA_COLUMNS)
 
 
 class TotalsWriter:

@@ -43,3 +43,29 @@ def test_horizon_dedup_keeps_ids_unique_per_horizon(spark, sf_small):
 
 def test_approx_unique_authors_is_exact_when_small(spark, sf_mid):
     assert_same(R.approx_unique_authors(spark, sf_mid), sf_mid, R.UNIQUE_AUTHORS_SQL)
+
+
+def _split_by(df, column, pieces, folder):
+    """Writes ``df`` as ``pieces`` files in ``column`` order, one per range."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    ordered = df.withColumn("_piece", F.ntile(pieces).over(Window.orderBy(column)))
+    for i in range(1, pieces + 1):
+        ordered.where(F.col("_piece") == i).drop("_piece").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{folder}/piece={i:02d}")
+
+
+def test_running_totals_across_many_batches(spark, sf_mid, scratch):
+    from chatterlens.sources.tables import read_table
+    from chatterlens.streaming import running as RT
+
+    tables = f"{scratch}/tables"
+    log = read_table(spark, sf_mid, "scored_comments")
+    # A rewrite whose earlier version landed several batches before it.
+    _split_by(log, "written_at", 5, f"{tables}/scored_comments.parquet")
+    work = P.run_running_totals(spark, tables, max_files_per_trigger=1)
+    post = RT.read_totals(spark, work, "post_totals").select("source", "post_title", "n", "score_sum")
+    assert_same(post, sf_mid, P.RUNNING_POST_TOTALS_SQL)
+    batches = spark.read.parquet(f"{work}/post_totals").select("batch_id").distinct().count()
+    assert batches >= 5
