@@ -64,12 +64,13 @@ def valid_records(decoded: DataFrame) -> DataFrame:
     return decoded.where(is_storable())
 
 
-def latest_records(records: DataFrame) -> DataFrame:
+def latest_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One record per (source, id): the latest by (timestamp, partition, offset).
 
-    A null timestamp ranks below any time.
+    A null timestamp ranks below any time. ``columns`` limits what the
+    version shuffle carries (default: every column).
     """
-    return latest_per_key(records, ["source", "id"], ["timestamp", "partition", "offset"])
+    return latest_per_key(records, ["source", "id"], ["timestamp", "partition", "offset"], columns)
 
 
 def reject_reason(value: str | Column = "value", parsed: str = "_m") -> Column:

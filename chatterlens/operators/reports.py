@@ -102,6 +102,15 @@ def author_toxicity(df: DataFrame, min_messages: int = 3) -> DataFrame:
             .where(F.col("messages") >= min_messages))
 
 
+def author_toxicity_by_source(df: DataFrame, min_messages: int = 3) -> DataFrame:
+    """Count and mean per (platform, author), kept at ``min_messages`` on that
+    platform: the same name's behavior side by side across platforms."""
+    return (df.where(F.col("author").isNotNull() & F.col("source").isNotNull())
+            .groupBy("source", "author")
+            .agg(F.count(F.lit(1)).alias("messages"), F.avg(score_or_zero()).alias("mean_score"))
+            .where(F.col("messages") >= min_messages))
+
+
 def frequent_authors(df: DataFrame, min_messages: int = 3) -> DataFrame:
     return (df.where(F.col("author").isNotNull())
             .groupBy("author").agg(F.count(F.lit(1)).alias("messages"))

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.operators import reports as R
-from chatterlens.operators.analysis import analysis_table
+from chatterlens.operators.analysis import analysis_table, current_versions
 from chatterlens.plans.common import REPORT_AS_OF, comments
+from chatterlens.session import new_work_dir
 from chatterlens.sources.tables import read_table
 
 
@@ -80,6 +81,23 @@ def author_toxicity(spark: SparkSession, tables_dir: str, sources: Sequence[str]
                              min_messages)
 
 
+def author_toxicity_by_source(spark: SparkSession, tables_dir: str, min_messages: int = 3) -> DataFrame:
+    return R.author_toxicity_by_source(comments(spark, tables_dir, ["author", "toxicity_score"]), min_messages)
+
+
+def compact_scored_store(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Folds the store's write log into one current row per (source, _id).
+
+    The compacted table (under ``target``, default a new folder under the
+    shared folder) holds the store's own columns, so it can replace the log
+    for readers; it is written and read back.
+    """
+    target = target or new_work_dir(spark, "compacted-store")
+    log = read_table(spark, tables_dir, "scored_comments")
+    current_versions(log).select(*log.columns).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def keep_frequent_authors(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                           min_messages: int = 3) -> DataFrame:
     return R.keep_frequent_authors(comments(spark, tables_dir, None, sources), min_messages)
@@ -187,6 +205,17 @@ AUTHOR_TOXICITY_SQL = ANALYSIS_SQL + """
 SELECT author, count(*) AS messages, avg(coalesce(toxicity_score, 0.0)) AS mean_score
 FROM analysis WHERE author IS NOT NULL GROUP BY author HAVING count(*) >= 3"""
 
+AUTHOR_TOXICITY_BY_SOURCE_SQL = ANALYSIS_SQL + """
+SELECT source, author, count(*) AS messages, avg(coalesce(toxicity_score, 0.0)) AS mean_score
+FROM analysis WHERE author IS NOT NULL AND source IS NOT NULL
+GROUP BY source, author HAVING count(*) >= 3"""
+
+COMPACT_SCORED_STORE_SQL = """
+SELECT _id, source, text_content, timestamp AT TIME ZONE 'UTC' AS timestamp, author, metadata,
+       toxicity_score, batch_id, written_at AT TIME ZONE 'UTC' AS written_at
+FROM scored_comments
+QUALIFY row_number() OVER (PARTITION BY source, _id ORDER BY written_at DESC) = 1"""
+
 KEEP_FREQUENT_AUTHORS_SQL = ANALYSIS_SQL + """
 SELECT * FROM analysis
 WHERE author IN (SELECT author FROM analysis WHERE author IS NOT NULL

@@ -67,8 +67,8 @@ def top_toxic_posts_from_messages(spark: SparkSession, tables_dir: str, k: int =
                                   lexicon: Sequence[str] = DEFAULT_LEXICON) -> DataFrame:
     """End to end: message log -> lexicon scores -> the k most toxic titles."""
     messages = read_table(spark, tables_dir, "comment_messages")
-    latest = D.latest_records(D.valid_records(D.decode_messages(messages)))
-    scored = LexiconScorer(lexicon).score(latest.select("text_content", "metadata"), "text_content")
+    latest = D.latest_records(D.valid_records(D.decode_messages(messages)), ["text_content", "metadata"])
+    scored = LexiconScorer(lexicon).score(latest, "text_content")
     titled = scored.select(
         F.coalesce(map_value(F.col("metadata"), "post_title"),
                    map_value(F.col("metadata"), "post_id")).alias("post_title"),

@@ -28,6 +28,8 @@ CASES = [
     (P.top_active_posts, P.TOP_ACTIVE_POSTS_SQL),
     (P.top_post_share, P.TOP_POST_SHARE_SQL),
     (P.latest_comments, P.LATEST_COMMENTS_SQL),
+    (P.author_toxicity_by_source, P.AUTHOR_TOXICITY_BY_SOURCE_SQL),
+    (P.compact_scored_store, P.COMPACT_SCORED_STORE_SQL),
 ]
 
 
