@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatterlens.operators.versions import latest_per_key
+from chatterlens.sources.tables import path_exists
 
 STORE_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -49,6 +50,9 @@ def write_batch(scored: DataFrame, store: str, run: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, store: str) -> DataFrame:
+    """The write log; a store nothing was written to yet reads as empty."""
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], STORE_SCHEMA)
     return spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(store)
 
 

@@ -27,6 +27,16 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_landed(spark: SparkSession, path: str, name: str, fmt: str = "json") -> DataFrame:
+    """Landed payload files of table ``name`` in any format (JSON lines by
+    default, as API collectors write them), read with the declared schema.
+
+    Timestamps in JSON are ISO-8601 strings; a record that does not fit the
+    schema keeps its good fields and nulls the rest.
+    """
+    return spark.read.schema(TABLE_SCHEMAS[name]).format(fmt).load(path)
+
+
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one landed table.
