@@ -16,18 +16,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatterlens.functions.times import utc_hour, utc_instant
 from chatterlens.operators.analysis import score_or_zero
 from chatterlens.operators.ranking import count_order, mean_order, rank_all, top_k
 
 
-def _ts(value: str | dt.datetime | None) -> Column:
-    if value is None:
-        return F.current_timestamp()
-    if isinstance(value, dt.datetime):
-        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
-    return F.lit(value).cast("timestamp")
-
-
 def headline_figures(df: DataFrame) -> DataFrame:
     """Comments, distinct non-null authors and mean score in one pass.
 
@@ -66,14 +59,14 @@ def distinct_sources(df: DataFrame) -> DataFrame:
 
 def recent_comments(df: DataFrame, as_of: str | dt.datetime | None = None, hours: int = 48) -> DataFrame:
     """Comments at or after ``as_of - hours``; future ones kept, null times dropped."""
-    cutoff = _ts(as_of) - F.make_dt_interval(hours=F.lit(hours))
+    cutoff = utc_instant(as_of) - F.make_dt_interval(hours=F.lit(hours))
     return df.where(F.col("timestamp") >= cutoff)
 
 
 def hourly_volume(df: DataFrame, as_of: str | dt.datetime | None = None, hours: int = 48) -> DataFrame:
     """Comments per UTC hour and platform since ``as_of - hours``; no empty hours."""
     recent = recent_comments(df, as_of, hours).where(F.col("source").isNotNull())
-    return (recent.groupBy(F.date_trunc("hour", "timestamp").alias("hour"), "source")
+    return (recent.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "source")
             .agg(F.count(F.lit(1)).alias("volume")))
 
 

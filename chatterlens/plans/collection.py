@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatterlens.functions.times import utc_instant
 from chatterlens.operators import ingest as I
 from chatterlens.operators.decode import WIRE_FIELDS, decode_messages
 from chatterlens.session import new_work_dir
@@ -36,7 +37,7 @@ def reject_failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def drop_seen(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_SEEN_CUTOFF) -> DataFrame:
     """Comments first emitted by fetches at or after ``cutoff``."""
     comments = read_youtube_threads(spark, tables_dir)
-    at = F.lit(cutoff).cast("timestamp")
+    at = utc_instant(cutoff)
     seen = comments.where(F.col("polled_at") < at).select("comment_id")
     return I.drop_seen(comments.where(F.col("polled_at") >= at), seen)
 

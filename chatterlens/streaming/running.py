@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatterlens.functions.times import utc_hour
 from chatterlens.operators.analysis import map_value
 from chatterlens.sources.tables import path_exists
 
@@ -48,7 +49,7 @@ def version_rows(scored_log: DataFrame) -> DataFrame:
     post_id = map_value(F.col("metadata"), "post_id")
     return scored_log.select(
         "source", "_id", "written_at",
-        F.date_trunc("hour", "timestamp").alias("hour"),
+        utc_hour(F.col("timestamp")).alias("hour"),
         F.coalesce(map_value(F.col("metadata"), "post_title"), post_id).alias("post_title"),
         "author",
         F.coalesce(F.col("toxicity_score").cast("double"), F.lit(0.0)).alias("score"),

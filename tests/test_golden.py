@@ -111,3 +111,15 @@ def test_score_percent_rounds_half_to_even_on_binary_value(spark):
 def test_empty_selection_gives_typed_zero_row(comments):
     empty = comments.where(F.lit(False))
     assert rows(R.headline_figures(empty)) == [(0, 0, None)]
+
+
+def test_hours_and_cutoffs_are_utc_in_any_session_zone(spark, comments):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = sorted((r.hour.timestamp(), r.source, r.volume)
+                     for r in R.hourly_volume(comments, AS_OF, 48).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    want = sorted((r.hour.timestamp(), r.source, r.volume)
+                  for r in R.hourly_volume(comments, AS_OF, 48).collect())
+    assert got == want and len(got) == 6
