@@ -81,3 +81,11 @@ def score_or_zero(score: str | Column = "toxicity_score") -> Column:
     """The dashboard's rule: a comment without a score counts as 0."""
     col = F.col(score) if isinstance(score, str) else score
     return F.coalesce(col.cast("double"), F.lit(0.0))
+
+
+def default_scores(df: DataFrame, score: str = "toxicity_score") -> DataFrame:
+    """Scores with the dashboard's default: null becomes 0.0, and a table
+    without a score column gets one of 0.0 throughout."""
+    if score not in df.columns:
+        return df.withColumn(score, F.lit(0.0))
+    return df.withColumn(score, score_or_zero(score))

@@ -180,3 +180,19 @@ def approx_unique_authors(df: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """
     sketch = F.hll_sketch_agg(F.col("author"), F.lit(lg_config_k))
     return df.agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("unique_authors"))
+
+
+# Columns the latest-comments table shows, in display order.
+PREVIEW_COLUMNS = ["source", "timestamp", "author", "text_content", "post_title", "toxicity_score"]
+
+
+def preview_columns(df: DataFrame) -> DataFrame:
+    """The display columns that exist in ``df``, in display order."""
+    return df.select(*[c for c in PREVIEW_COLUMNS if c in df.columns])
+
+
+def with_thousands(df: DataFrame, *columns: str) -> DataFrame:
+    """Adds ``<column>_display``: the count with comma thousands separators."""
+    for c in columns:
+        df = df.withColumn(f"{c}_display", F.format_number(F.col(c), 0))
+    return df

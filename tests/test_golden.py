@@ -123,3 +123,15 @@ def test_hours_and_cutoffs_are_utc_in_any_session_zone(spark, comments):
     want = sorted((r.hour.timestamp(), r.source, r.volume)
                   for r in R.hourly_volume(comments, AS_OF, 48).collect())
     assert got == want and len(got) == 6
+
+
+def test_display_helpers(spark, comments):
+    from chatterlens.operators.analysis import default_scores
+
+    no_score = comments.drop("toxicity_score")
+    assert {r.toxicity_score for r in default_scores(no_score).collect()} == {0.0}
+    assert None not in {r.toxicity_score for r in default_scores(comments).collect()}
+    assert R.preview_columns(no_score.drop("author")).columns == ["source", "timestamp", "text_content",
+                                                                   "post_title"]
+    big = spark.createDataFrame([(1234567,)], "total_comments long")
+    assert R.with_thousands(big, "total_comments").first().total_comments_display == "1,234,567"
