@@ -16,7 +16,7 @@ from chatterlens.operators import reports as R
 from chatterlens.operators.analysis import analysis_table, current_versions
 from chatterlens.plans.common import REPORT_AS_OF, comments
 from chatterlens.session import new_work_dir
-from chatterlens.sources.tables import read_table
+from chatterlens.sources.tables import child_names, read_table
 
 
 def load_analysis_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,6 +98,34 @@ def compact_scored_store(spark: SparkSession, tables_dir: str, target: str | Non
     return spark.read.parquet(target)
 
 
+def upsert_scored_comments(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Applies the store's write log to the deduplicated store at ``target``.
+
+    The deduplicated store keeps one row per (source, _id): the version with
+    the greatest written_at. Each upsert reads the latest stored version of
+    the table (if any) together with the log, keeps the last write per key,
+    and writes the result as the next version ``<target>/version=<n>``, so
+    the version being read is never overwritten and older versions are
+    replaced for readers. Applying the same log again changes nothing.
+    """
+    target = target or new_work_dir(spark, "deduplicated-store")
+    log = read_table(spark, tables_dir, "scored_comments")
+    latest = latest_store_version(spark, target)
+    merged = log if latest is None else log.unionByName(
+        spark.read.parquet(f"{target}/version={latest}"))
+    version = 0 if latest is None else latest + 1
+    current_versions(merged).select(*log.columns).write.mode("overwrite").parquet(
+        f"{target}/version={version}")
+    return spark.read.parquet(f"{target}/version={version}")
+
+
+def latest_store_version(spark: SparkSession, target: str) -> int | None:
+    """Highest written version of a deduplicated store, or None."""
+    versions = [int(name.split("=", 1)[1]) for name in child_names(spark, target)
+                if name.startswith("version=")]
+    return max(versions) if versions else None
+
+
 def keep_frequent_authors(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                           min_messages: int = 3) -> DataFrame:
     return R.keep_frequent_authors(comments(spark, tables_dir, None, sources), min_messages)

@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.times import utc_hour
 from chatterlens.operators.analysis import map_value
-from chatterlens.sources.tables import path_exists
+from chatterlens.sources.tables import child_names
 
 VERSION_KEY = ["source", "_id", "written_at"]
 DELTA_COLUMNS = ["source", "_id", "sign", "hour", "post_title", "author", "score"]
@@ -78,14 +78,11 @@ class TotalsWriter:
         self.work = work
 
     def _previous(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-        path = f"{self.work}/{table}"
-        if not path_exists(spark, path):
+        """The snapshot of the latest batch before ``batch_id``, if any."""
+        done = [b for b in snapshot_batches(spark, f"{self.work}/{table}") if b < batch_id]
+        if not done:
             return None
-        done = spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-        last = done.agg(F.max("batch_id")).first()[0]
-        if last is None:
-            return None
-        return done.where(F.col("batch_id") == last).drop("batch_id")
+        return spark.read.parquet(f"{self.work}/{table}/batch_id={max(done)}")
 
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
@@ -114,8 +111,15 @@ def start_running_totals(scored_log: DataFrame, work: str, checkpoint: str,
             .start())
 
 
+def snapshot_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batch ids that have a snapshot folder under ``folder``."""
+    return [int(name.split("=", 1)[1]) for name in child_names(spark, folder)
+            if name.startswith("batch_id=")]
+
+
 def read_totals(spark: SparkSession, work: str, table: str) -> DataFrame:
     """The latest snapshot of a totals table."""
-    snapshots = spark.read.parquet(f"{work}/{table}")
-    last = snapshots.agg(F.max("batch_id")).first()[0]
-    return snapshots.where(F.col("batch_id") == last).drop("batch_id")
+    batches = snapshot_batches(spark, f"{work}/{table}")
+    if not batches:
+        raise FileNotFoundError(f"no totals written under {work}/{table}")
+    return spark.read.parquet(f"{work}/{table}/batch_id={max(batches)}")

@@ -7,7 +7,8 @@ in ``foreachBatch``:
 2. per 10-second interval of broker time the batch's message count and valid
    count are written to the status table (``<work>/status``);
 3. storable records (an id and non-empty text) are reduced to the latest per
-   (source, id), scored, and written to the store as this batch's partition.
+   (source, id), scored, and written to the store as this batch's partition;
+   a failed write is tried again before the batch is given up.
 
 Both writes replace the batch's own folder, so a batch replayed after a
 failure leaves the store unchanged. A failed write records status 'failed'
@@ -44,12 +45,26 @@ class ScoringBatchWriter:
     """The ``foreachBatch`` function of the scoring service."""
 
     def __init__(self, store: str, status: str, run: str, scorer=None,
-                 write: Callable[[DataFrame, str, str, int], None] = S.write_batch):
+                 write: Callable[[DataFrame, str, str, int], None] = S.write_batch,
+                 attempts: int = 3):
         self.store = store
         self.status = status
         self.run = run
         self.scorer = scorer or LexiconScorer()
         self.write = write
+        self.attempts = max(1, attempts)
+
+    def _write_with_retries(self, scored: DataFrame, batch_id: int) -> None:
+        """Writes the batch, trying again on failure; the write replaces the
+        batch's folder, so a retry never doubles rows. Raises after the last
+        attempt."""
+        for attempt in range(1, self.attempts + 1):
+            try:
+                self.write(scored, self.store, self.run, batch_id)
+                return
+            except Exception:
+                if attempt == self.attempts:
+                    raise
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -59,7 +74,7 @@ class ScoringBatchWriter:
             latest = D.latest_records(D.valid_records(batch.drop("message_time")))
             scored = D.to_scored_shape(self.scorer.score(latest, "text_content"))
             try:
-                self.write(scored, self.store, self.run, batch_id)
+                self._write_with_retries(scored, batch_id)
             except Exception:
                 failed = batch.sparkSession.createDataFrame(
                     [(batch_id,)], "batch_id long").withColumn("failed_at", F.current_timestamp())
@@ -75,14 +90,15 @@ def decoded_stream(messages: DataFrame) -> DataFrame:
 
 def start_scoring_stream(messages: DataFrame, store: str, status: str, checkpoint: str,
                          run: str = "service", scorer=None, trigger: dict | None = None,
-                         write: Callable[[DataFrame, str, str, int], None] = S.write_batch) -> StreamingQuery:
+                         write: Callable[[DataFrame, str, str, int], None] = S.write_batch,
+                         attempts: int = 3) -> StreamingQuery:
     """Starts the service over a streaming message DataFrame.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default is a
     10-second processing-time trigger. Offsets live in ``checkpoint``; the
     source's starting offsets apply only to a new checkpoint.
     """
-    writer = ScoringBatchWriter(store, status, run, scorer, write)
+    writer = ScoringBatchWriter(store, status, run, scorer, write, attempts)
     return (decoded_stream(messages).writeStream
             .foreachBatch(writer)
             .option("checkpointLocation", checkpoint)

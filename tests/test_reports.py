@@ -41,3 +41,11 @@ def test_report_matches_sql(spark, sf_mid, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_report_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_upsert_twice_changes_nothing(spark, sf_mid, scratch):
+    first = P.upsert_scored_comments(spark, sf_mid, target=scratch)
+    second = P.upsert_scored_comments(spark, sf_mid, target=scratch)
+    assert_same(second, sf_mid, P.COMPACT_SCORED_STORE_SQL)
+    assert first.count() == second.count()
+    assert P.latest_store_version(spark, scratch) == 1

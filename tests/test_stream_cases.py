@@ -100,3 +100,22 @@ def test_store_replay_keeps_one_latest_row(spark, scratch):
     S.write_batch(batch("second", 2), scratch, "run", 1)
     rows = S.read_current(spark, scratch).collect()
     assert [(r.id, r.text_content) for r in rows] == [("k", "second")]
+
+
+def test_service_retries_a_failed_write(spark, sf_small, scratch):
+    from chatterlens.sources.tables import read_table_stream
+    from chatterlens.streaming import scoring_stream as SS
+
+    calls = []
+
+    def flaky(scored, store, run, batch_id):
+        calls.append(batch_id)
+        if len(calls) == 1:
+            raise OSError("made-up transient failure")
+        S.write_batch(scored, store, run, batch_id)
+
+    messages = read_table_stream(spark, sf_small, "comment_messages")
+    SS.start_scoring_stream(messages, f"{scratch}/store", f"{scratch}/status", f"{scratch}/ck",
+                            trigger={"availableNow": True}, write=flaky).awaitTermination()
+    assert len(calls) == 2
+    assert S.read_current(spark, f"{scratch}/store").count() > 0
