@@ -45,3 +45,19 @@ def test_results_do_not_depend_on_partitioning(spark, sf_mid):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert [(r.post_title, round(r.mean_score, 9)) for r in before] == \
            [(r.post_title, round(r.mean_score, 9)) for r in after]
+
+
+def test_versions_combine_map_side_before_the_shuffle(spark, sf_mid):
+    plan = plan_of(reports.load_analysis_table(spark, sf_mid))
+    assert "partial_max_by" in plan
+
+
+def test_a_key_with_a_third_of_the_rows_resolves_to_one_row(spark):
+    from chatterlens.operators.versions import latest_per_key
+
+    # A made-up log in which one comment was written 3,000 times.
+    hot = spark.range(3000).selectExpr("'hot' AS k", "id AS v", "CAST(id AS STRING) AS payload")
+    rest = spark.range(6000).selectExpr("CAST(id AS STRING) AS k", "id AS v", "'x' AS payload")
+    latest = latest_per_key(hot.unionByName(rest).repartition(8), ["k"], ["v"])
+    assert latest.count() == 6001
+    assert latest.where("k = 'hot'").first().v == 2999
