@@ -70,6 +70,17 @@ def hourly_volume(df: DataFrame, as_of: str | dt.datetime | None = None, hours:
             .agg(F.count(F.lit(1)).alias("volume")))
 
 
+def hourly_toxicity(df: DataFrame, as_of: str | dt.datetime | None = None, hours: int = 48) -> DataFrame:
+    """Comments and mean score per UTC hour and platform since ``as_of - hours``.
+
+    The companion of ``hourly_volume``: it shows whether a rise in volume is
+    also a rise in toxicity. Null scores count as 0, as everywhere.
+    """
+    recent = recent_comments(df, as_of, hours).where(F.col("source").isNotNull())
+    return (recent.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "source")
+            .agg(F.count(F.lit(1)).alias("volume"), F.avg(score_or_zero()).alias("mean_score")))
+
+
 def post_toxicity(df: DataFrame) -> DataFrame:
     """Mean score per post title; posts sharing a title are one group."""
     return (df.where(F.col("post_title").isNotNull())

@@ -58,6 +58,12 @@ def hourly_volume(spark: SparkSession, tables_dir: str, sources: Sequence[str] =
     return R.hourly_volume(comments(spark, tables_dir, ["timestamp"], sources), as_of, hours)
 
 
+def hourly_toxicity(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
+                    as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
+    return R.hourly_toxicity(comments(spark, tables_dir, ["timestamp", "toxicity_score"], sources),
+                             as_of, hours)
+
+
 def post_toxicity(spark: SparkSession, tables_dir: str, sources: Sequence[str] = ()) -> DataFrame:
     return R.post_toxicity(comments(spark, tables_dir, ["post_title", "toxicity_score"], sources))
 
@@ -213,6 +219,13 @@ FROM analysis
 WHERE timestamp >= TIMESTAMP '{REPORT_AS_OF}' - INTERVAL 48 HOUR AND source IS NOT NULL
 GROUP BY 1, 2"""
 
+HOURLY_TOXICITY_SQL = ANALYSIS_SQL + f"""
+SELECT date_trunc('hour', timestamp) AS hour, source, count(*) AS volume,
+       avg(coalesce(toxicity_score, 0.0)) AS mean_score
+FROM analysis
+WHERE timestamp >= TIMESTAMP '{REPORT_AS_OF}' - INTERVAL 48 HOUR AND source IS NOT NULL
+GROUP BY 1, 2"""
+
 POST_TOXICITY_SQL = ANALYSIS_SQL + """
 SELECT post_title, avg(coalesce(toxicity_score, 0.0)) AS mean_score
 FROM analysis WHERE post_title IS NOT NULL GROUP BY post_title"""

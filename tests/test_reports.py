@@ -30,6 +30,7 @@ CASES = [
     (P.latest_comments, P.LATEST_COMMENTS_SQL),
     (P.author_toxicity_by_source, P.AUTHOR_TOXICITY_BY_SOURCE_SQL),
     (P.compact_scored_store, P.COMPACT_SCORED_STORE_SQL),
+    (P.hourly_toxicity, P.HOURLY_TOXICITY_SQL),
 ]
 
 

@@ -17,6 +17,7 @@ CASES = [
     (P.running_author_totals_stream, P.RUNNING_AUTHOR_TOTALS_SQL),
     (P.live_top_toxic_posts, R.TOP_TOXIC_POSTS_SQL),
     (P.live_headline_figures, R.HEADLINE_FIGURES_SQL),
+    (P.approx_unique_authors_stream, R.UNIQUE_AUTHORS_SQL),
 ]
 
 
@@ -69,3 +70,15 @@ def test_running_totals_across_many_batches(spark, sf_mid, scratch):
     assert_same(post, sf_mid, P.RUNNING_POST_TOTALS_SQL)
     batches = spark.read.parquet(f"{work}/post_totals").select("batch_id").distinct().count()
     assert batches >= 5
+
+
+def test_author_sketch_unions_across_batches(spark, sf_mid, scratch):
+    from chatterlens.sources.tables import read_table, read_table_stream
+    from chatterlens.streaming import sketches as SK
+
+    tables = f"{scratch}/tables"
+    _split_by(read_table(spark, sf_mid, "scored_comments"), "written_at", 4,
+              f"{tables}/scored_comments.parquet")
+    log = read_table_stream(spark, tables, "scored_comments", max_files_per_trigger=1)
+    SK.start_author_sketch(log, f"{scratch}/work", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+    assert_same(SK.read_author_estimate(spark, f"{scratch}/work"), sf_mid, R.UNIQUE_AUTHORS_SQL)
