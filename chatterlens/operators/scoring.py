@@ -80,8 +80,8 @@ def model_tokens(text: Column, max_tokens: int = 512) -> Column:
     return F.slice(F.filter(lexicon_tokens(text), lambda w: w != F.lit("")), 1, max_tokens)
 
 
-# Models already loaded by this Python worker, by path. Python workers are
-# reused across tasks, so each worker reads a model file once.
+# Classifiers already built by this Python worker, by name. Python workers
+# are reused across tasks, so each worker builds a classifier once.
 _LOADED: dict[str, object] = {}
 
 

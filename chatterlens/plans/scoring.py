@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from chatterlens.operators import decode as D
 from chatterlens.operators import reports as R
 from chatterlens.operators.analysis import map_value
-from chatterlens.operators.ranking import mean_order, top_k
 from chatterlens.operators.scoring import (DEFAULT_LEXICON, LexiconScorer, LinearTextModelScorer,
                                            lexicon_score, truncate_for_model)
 from chatterlens.operators.training import (fit_linear_text_model, is_held_out, roc_auc,
