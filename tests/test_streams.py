@@ -82,3 +82,18 @@ def test_author_sketch_unions_across_batches(spark, sf_mid, scratch):
     log = read_table_stream(spark, tables, "scored_comments", max_files_per_trigger=1)
     SK.start_author_sketch(log, f"{scratch}/work", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
     assert_same(SK.read_author_estimate(spark, f"{scratch}/work"), sf_mid, R.UNIQUE_AUTHORS_SQL)
+
+
+def test_scoring_service_across_many_batches_equals_batch(spark, sf_mid, scratch):
+    from chatterlens.sources import store as S
+    from chatterlens.sources.tables import read_table
+
+    tables = f"{scratch}/tables"
+    # Later messages of a comment land in later batches than earlier ones.
+    _split_by(read_table(spark, sf_mid, "comment_messages"), "offset", 4,
+              f"{tables}/comment_messages.parquet")
+    work = P.run_scoring_service(spark, tables, max_files_per_trigger=1)
+    assert_same(S.read_current(spark, f"{work}/store"), sf_mid, SC.BACKFILL_COMMENT_SCORES_SQL)
+    outcomes = P.SS.batch_outcomes(spark.read.parquet(f"{work}/status"))
+    assert_same(outcomes, sf_mid, P.BATCH_OUTCOMES_SQL)
+    assert spark.read.parquet(f"{work}/status").select("batch_id").distinct().count() == 4
