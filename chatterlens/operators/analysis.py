@@ -17,19 +17,6 @@ from pyspark.sql import functions as F
 from chatterlens.operators.versions import latest_per_key
 from chatterlens.schemas import ANALYSIS_COLUMNS
 
-# Store columns each analysis column is computed from.
-_NEEDS = {
-    "id": [],
-    "source": [],
-    "text_content": ["text_content"],
-    "timestamp": ["timestamp"],
-    "author": ["author"],
-    "post_id": ["metadata"],
-    "post_title": ["metadata"],
-    "toxicity_score": ["toxicity_score"],
-}
-
-
 def map_value(m: Column, key: str) -> Column:
     """Value of ``key`` in map ``m``; null for a missing key or a null map."""
     return F.try_element_at(m, F.lit(key))
@@ -48,26 +35,28 @@ def analysis_table(scored_log: DataFrame, columns: Sequence[str] | None = None)
     """Current comments with post id and title lifted out of ``metadata``.
 
     post_title falls back to post_id when the title is null or missing; an
-    empty title stays empty. The score becomes a double, null kept.
+    empty title stays empty. The score becomes a double, null kept. The
+    lifted columns depend on one row only, so they are computed before the
+    version shuffle, which then carries two strings instead of the map.
     """
     wanted = list(columns) if columns is not None else list(ANALYSIS_COLUMNS)
     unknown = set(wanted) - set(ANALYSIS_COLUMNS)
     if unknown:
         raise ValueError(f"not analysis columns: {sorted(unknown)}")
-    raw = sorted({c for w in wanted for c in _NEEDS[w]})
-    current = current_versions(scored_log, ["source", "_id", *raw])
     post_id = map_value(F.col("metadata"), "post_id")
     exprs = {
-        "id": F.col("_id").alias("id"),
-        "source": F.col("source"),
         "text_content": F.col("text_content"),
         "timestamp": F.col("timestamp"),
         "author": F.col("author"),
-        "post_id": post_id.alias("post_id"),
-        "post_title": F.coalesce(map_value(F.col("metadata"), "post_title"), post_id).alias("post_title"),
-        "toxicity_score": F.col("toxicity_score").cast("double").alias("toxicity_score"),
+        "post_id": post_id,
+        "post_title": F.coalesce(map_value(F.col("metadata"), "post_title"), post_id),
+        "toxicity_score": F.col("toxicity_score").cast("double"),
     }
-    return current.select(*[exprs[c] for c in wanted])
+    values = [c for c in wanted if c not in ("id", "source")]
+    projected = scored_log.select(F.col("_id").alias("id"), "source", "written_at",
+                                  *[exprs[c].alias(c) for c in values])
+    current = latest_per_key(projected, ["source", "id"], ["written_at"], values)
+    return current.select(*wanted)
 
 
 def select_sources(df: DataFrame, sources: Sequence[str] | None = ()) -> DataFrame:
