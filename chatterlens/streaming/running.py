@@ -7,13 +7,16 @@ with Spark's own stateful operators, all in the JVM:
 
 * each version (one per source, _id, written_at; replayed copies dropped) is
   a +1 delta;
-* a version is retracted (-1) when the first later version of its comment
-  arrives: a stream-stream self-join on (source, _id) pairs each version
-  with the later ones, and deduplication keeps the first pair only, so a
-  version is retracted exactly once however many versions follow.
+* a version is retracted (-1) when a later version of its comment arrives:
+  a stream-stream left-semi self-join on (source, _id) emits each version at
+  most once, when its first later version shows up, so no pairs of versions
+  are ever formed however often a comment is rewritten.
 
-All three operators keep their state in the checkpointed state store; it
-grows with the number of versions, so use the RocksDB provider.
+A rewrite is expected within ``horizon`` (default ten years) of the version
+it replaces; the watermark on written_at with that delay lets the state
+store drop versions older than the horizon, which keeps the state bounded.
+The write log arrives in written_at order, so the watermark drops nothing
+else. Use the RocksDB state store provider for large states.
 
 ``TotalsWriter`` then folds each batch's deltas into per-group totals:
 totals after batch n = totals after batch n-1 + the batch's deltas, grouped.
@@ -56,17 +59,23 @@ def version_rows(scored_log: DataFrame) -> DataFrame:
     )
 
 
-def version_deltas(scored_log: DataFrame) -> DataFrame:
+# How long after a version a rewrite of it may still arrive.
+REWRITE_HORIZON = "3650 days"
+
+
+def version_deltas(scored_log: DataFrame, horizon: str = REWRITE_HORIZON) -> DataFrame:
     """+1 for every version of a comment, -1 when a later version replaces it."""
-    versions = version_rows(scored_log).dropDuplicates(VERSION_KEY)
+    versions = (version_rows(scored_log).withWatermark("written_at", horizon)
+                .dropDuplicates(VERSION_KEY))
     later = versions.select(F.col("source").alias("_l_source"), F.col("_id").alias("_l_id"),
                             F.col("written_at").alias("_l_written_at"))
     replaced = versions.join(
         later,
         (F.col("source") == F.col("_l_source")) & (F.col("_id") == F.col("_l_id"))
-        & (F.col("_l_written_at") > F.col("written_at")))
-    retracted = (replaced.select(*versions.columns).dropDuplicates(VERSION_KEY)
-                 .withColumn("sign", F.lit(-1)))
+        & (F.col("_l_written_at") > F.col("written_at"))
+        & (F.col("_l_written_at") <= F.col("written_at") + F.expr(f"INTERVAL {horizon}")),
+        "left_semi")
+    retracted = replaced.withColumn("sign", F.lit(-1))
     added = versions.withColumn("sign", F.lit(1))
     return added.unionByName(retracted).select(*DELTA_COLUMNS)
 
@@ -103,8 +112,8 @@ class TotalsWriter:
 
 
 def start_running_totals(scored_log: DataFrame, work: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
-    return (version_deltas(scored_log).writeStream.outputMode("append")
+                         trigger: dict | None = None, horizon: str = REWRITE_HORIZON) -> StreamingQuery:
+    return (version_deltas(scored_log, horizon).writeStream.outputMode("append")
             .foreachBatch(TotalsWriter(work))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"}))

@@ -119,3 +119,26 @@ def test_service_retries_a_failed_write(spark, sf_small, scratch):
                             trigger={"availableNow": True}, write=flaky).awaitTermination()
     assert len(calls) == 2
     assert S.read_current(spark, f"{scratch}/store").count() > 0
+
+
+def test_a_comment_rewritten_many_times_counts_once(spark, scratch):
+    from chatterlens.schemas import SCORED_LOG_SCHEMA
+    from chatterlens.streaming import running as RT
+
+    # One made-up comment re-scored 40 times over four files, plus a replayed copy.
+    base = dt.datetime(2024, 1, 1)
+    rows = [("k", "reddit", "t", base, "ana", {"post_title": f"T{i % 3}"}, i / 40.0, i,
+             base + dt.timedelta(minutes=i)) for i in range(40)]
+    rows.append(rows[-1])
+    src = f"{scratch}/log"
+    for part in range(4):
+        chunk = rows[part * 10:(part + 1) * 10] + (rows[40:] if part == 3 else [])
+        spark.createDataFrame(chunk, SCORED_LOG_SCHEMA).coalesce(1).write.mode("overwrite") \
+            .parquet(f"{src}/piece={part}")
+    stream = (spark.readStream.schema(SCORED_LOG_SCHEMA).option("maxFilesPerTrigger", "1")
+              .option("recursiveFileLookup", "true").parquet(src))
+    RT.start_running_totals(stream, f"{scratch}/work", f"{scratch}/ck",
+                            {"availableNow": True}).awaitTermination()
+    post = RT.read_totals(spark, f"{scratch}/work", "post_totals").collect()
+    assert [(r.post_title, r.n) for r in post] == [("T0", 1)]
+    assert abs(post[0].score_sum - 39 / 40.0) < 1e-6
