@@ -55,7 +55,7 @@ def fit_linear_text_model(train: DataFrame, text: str = "text", label: str = "to
 def save_linear_text_model(spark, weights: dict[str, float], intercept: float, model_dir: str) -> None:
     """Writes the exported model as one JSON text into ``model_dir``."""
     payload = json.dumps({"intercept": intercept, "weights": weights}, ensure_ascii=False)
-    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("overwrite").text(model_dir)
+    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("errorifexists").text(model_dir)
 
 
 def roc_auc(scored: DataFrame, label: str = "toxic", score: str = "toxicity_score") -> float:

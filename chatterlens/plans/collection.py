@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chatterlens.functions.times import utc_instant
 from chatterlens.operators import ingest as I
 from chatterlens.operators.decode import WIRE_FIELDS, decode_messages
-from chatterlens.session import new_work_dir
+from chatterlens.session import new_work_dir, run_id
 from chatterlens.sources.messages import to_messages, write_messages
 from chatterlens.sources.tables import path_exists, read_table
 
@@ -90,8 +90,9 @@ def youtube_records(spark: SparkSession, tables_dir: str, top_videos: int = 3, t
         emitted = spark.createDataFrame([], "comment_id string")
     fresh = I.drop_seen(newest, emitted)
     records = I.harmonize_youtube(fresh.join(videos, "video_id", "inner"))
-    records.write.mode("overwrite").parquet(f"{state}/run-output")
-    out = spark.read.parquet(f"{state}/run-output")
+    run_output = f"{state}/runs/{run_id()}"
+    records.write.mode("errorifexists").parquet(run_output)
+    out = spark.read.parquet(run_output)
     out.select(F.col("id").alias("comment_id")).write.mode("append").parquet(f"{state}/emitted")
     return out
 

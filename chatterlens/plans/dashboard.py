@@ -2,7 +2,8 @@
 
 The current comments are resolved once and written as a table (which also
 cuts the lineage); each report then reads that table and is written to its
-own folder under the refresh's folder. The job returns the manifest: one row
+own folder under the refresh's folder (a new ``refresh-<id>`` folder under
+``target`` when one is given). The job returns the manifest: one row
 per report with its row count and location.
 """
 
@@ -16,15 +17,15 @@ from chatterlens.operators import reports as R
 from chatterlens.operators import words as W
 from chatterlens.operators.analysis import analysis_table, select_sources
 from chatterlens.plans.common import REPORT_AS_OF
-from chatterlens.session import new_work_dir
+from chatterlens.session import new_work_dir, run_id
 from chatterlens.sources.tables import read_table
 
 
 def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                               as_of: str | None = REPORT_AS_OF, target: str | None = None) -> DataFrame:
-    target = target or new_work_dir(spark, "dashboard")
+    target = f"{target}/refresh-{run_id()}" if target else new_work_dir(spark, "dashboard")
     current = select_sources(analysis_table(read_table(spark, tables_dir, "scored_comments")), sources)
-    current.write.mode("overwrite").parquet(f"{target}/comments")
+    current.write.mode("errorifexists").parquet(f"{target}/comments")
     df = spark.read.parquet(f"{target}/comments")
     reports = {
         "headline_figures": R.headline_figures(df),
@@ -40,6 +41,6 @@ def refresh_dashboard_reports(spark: SparkSession, tables_dir: str, sources: Seq
     manifest = []
     for name, report in reports.items():
         path = f"{target}/{name}"
-        report.write.mode("overwrite").parquet(path)
+        report.write.mode("errorifexists").parquet(path)
         manifest.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(manifest, "report string, rows long, path string")

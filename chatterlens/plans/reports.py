@@ -100,7 +100,7 @@ def compact_scored_store(spark: SparkSession, tables_dir: str, target: str | Non
     """
     target = target or new_work_dir(spark, "compacted-store")
     log = read_table(spark, tables_dir, "scored_comments")
-    current_versions(log).select(*log.columns).write.mode("overwrite").parquet(target)
+    current_versions(log).select(*log.columns).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -120,7 +120,7 @@ def upsert_scored_comments(spark: SparkSession, tables_dir: str, target: str | N
     merged = log if latest is None else log.unionByName(
         spark.read.parquet(f"{target}/version={latest}"))
     version = 0 if latest is None else latest + 1
-    current_versions(merged).select(*log.columns).write.mode("overwrite").parquet(
+    current_versions(merged).select(*log.columns).write.mode("errorifexists").parquet(
         f"{target}/version={version}")
     return spark.read.parquet(f"{target}/version={version}")
 

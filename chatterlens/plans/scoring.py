@@ -16,7 +16,7 @@ from chatterlens.operators.scoring import (DEFAULT_LEXICON, LexiconScorer, Linea
 from chatterlens.operators.training import (fit_linear_text_model, is_held_out, roc_auc,
                                             save_linear_text_model)
 from chatterlens.functions.text import WHITESPACE_CLASS, WHITESPACE_RUN
-from chatterlens.session import new_work_dir
+from chatterlens.session import new_work_dir, run_id
 from chatterlens.sources import store as S
 from chatterlens.sources.tables import read_table
 
@@ -30,11 +30,12 @@ def reject_bad_messages(spark: SparkSession, tables_dir: str, quarantine: str |
     """Messages the store cannot take, each with its first failing reason.
 
     The quarantine rows are written to their own table (a new folder under the
-    shared folder unless ``quarantine`` is given) and read back from it.
+    shared folder, or a new ``run=<id>`` folder of the ``quarantine`` table)
+    and read back from it.
     """
-    target = quarantine or new_work_dir(spark, "quarantine-messages")
+    target = f"{quarantine}/run={run_id()}" if quarantine else new_work_dir(spark, "quarantine-messages")
     D.reject_bad_messages(read_table(spark, tables_dir, "comment_messages")) \
-        .write.mode("overwrite").parquet(target)
+        .write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -58,7 +59,7 @@ def backfill_comment_scores(spark: SparkSession, tables_dir: str, store: str | N
     """
     target = store or new_work_dir(spark, "scored-store")
     scored = scored_records(read_table(spark, tables_dir, "comment_messages"), scorer)
-    S.write_batch(scored, target, run="backfill", batch_id=0)
+    S.write_batch(scored, target, run=f"backfill-{run_id()}", batch_id=0)
     return S.read_current(spark, target)
 
 
@@ -91,8 +92,8 @@ def train_toxicity_scorer(spark: SparkSession, tables_dir: str, model_dir: str |
     """Trains on ~80% of labeled comments; returns the held-out rows scored.
 
     The model is saved under ``model_dir`` (default: a new folder under the
-    shared folder) with a ``metrics`` table holding the held-out row count and
-    ROC AUC.
+    shared folder; an existing model there is never replaced) with a
+    ``metrics`` table holding the held-out row count and ROC AUC.
     """
     target = model_dir or new_work_dir(spark, "toxicity-model")
     labeled = read_table(spark, tables_dir, "labeled_comments").where(F.col("text").isNotNull())
@@ -102,10 +103,10 @@ def train_toxicity_scorer(spark: SparkSession, tables_dir: str, model_dir: str |
     held_out = split.where(F.col("_held_out")).select("comment_id", "toxic", "text")
     scored = (LinearTextModelScorer(f"{target}/model").score(held_out, "text")
               .select("comment_id", "toxic", F.col("toxicity_score").cast("double")))
-    scored.write.mode("overwrite").parquet(f"{target}/held_out")
+    scored.write.mode("errorifexists").parquet(f"{target}/held_out")
     result = spark.read.parquet(f"{target}/held_out")
     metrics = result.agg(F.count(F.lit(1)).alias("held_out_rows"))
-    metrics.withColumn("roc_auc", F.lit(roc_auc(result))).write.mode("overwrite").parquet(f"{target}/metrics")
+    metrics.withColumn("roc_auc", F.lit(roc_auc(result))).write.mode("errorifexists").parquet(f"{target}/metrics")
     return result
 
 

@@ -61,6 +61,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def run_id() -> str:
+    """A fresh identifier for one run of a job."""
+    return uuid.uuid4().hex[:12]
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -60,8 +60,11 @@ def test_dashboard_refresh_writes_every_report(spark, sf_mid, scratch):
     assert len(manifest) == 9
     assert manifest["top_toxic_posts"].rows == reports.top_toxic_posts(spark, sf_mid).count()
     assert manifest["latest_comments"].rows == 50
-    reddit = dashboard.refresh_dashboard_reports(spark, sf_mid, sources=["reddit"], target=f"{scratch}/r")
-    comments = spark.read.parquet(f"{scratch}/r/comments")
+    reddit = {r.report: r.path for r in
+              dashboard.refresh_dashboard_reports(spark, sf_mid, sources=["reddit"], target=scratch).collect()}
+    folder = reddit["headline_figures"].rsplit("/", 1)[0]
+    assert folder.startswith(f"{scratch}/refresh-")
+    comments = spark.read.parquet(f"{folder}/comments")
     assert {r.source for r in comments.select("source").distinct().collect()} == {"reddit"}
-    assert reddit.count() == 9
-    assert spark.read.parquet(f"{scratch}/r/headline_figures").first().total_comments == comments.count()
+    assert len(reddit) == 9
+    assert spark.read.parquet(reddit["headline_figures"]).first().total_comments == comments.count()
