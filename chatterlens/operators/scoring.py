@@ -5,7 +5,8 @@ for equal texts) to a DataFrame holding a text column. Three are provided:
 
 * ``LexiconScorer``: hits / (hits + 1) over a word list, in JVM expressions.
 * ``LinearTextModelScorer``: a trained bag-of-words logistic model, applied in
-  an iterator pandas UDF that loads the model once per Python worker.
+  a vectorized iterator pandas UDF that loads the model once per Python
+  worker.
 * ``PythonModelScorer``: any caller-supplied classifier returning
   (label, score) pairs, applied in batches and mapped by ``label_to_score``.
 """
@@ -13,9 +14,10 @@ for equal texts) to a DataFrame holding a text column. Three are provided:
 from __future__ import annotations
 
 import json
-import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,8 +82,8 @@ def model_tokens(text: Column, max_tokens: int = 512) -> Column:
     return F.slice(F.filter(lexicon_tokens(text), lambda w: w != F.lit("")), 1, max_tokens)
 
 
-# Classifiers already built by this Python worker, by name. Python workers
-# are reused across tasks, so each worker builds a classifier once.
+# Models already built by this Python worker, by key. Python workers are
+# reused across tasks, so each worker builds a model once.
 _LOADED: dict[str, object] = {}
 
 
@@ -91,15 +93,15 @@ class LinearTextModelScorer:
     The model folder (any Hadoop file system path) holds one JSON text with
     ``intercept`` and ``weights`` (word -> weight); its size is bounded by the
     vocabulary cap used in training. It is read once on the driver and sent
-    to the executors as a broadcast variable, which each Python worker
-    deserializes once and reuses for every batch. Tokens are computed in the
-    JVM; the UDF adds the weights of each text's distinct words,
-    ``batch_size`` texts at a time, and applies the sigmoid.
+    to the executors as a broadcast variable, which each Python worker turns
+    into a weight index once and reuses for every batch. Tokens are computed
+    in the JVM; the UDF scores a whole Arrow batch with vectorized pandas
+    operations (explode, distinct words per text, weight lookup, sum per
+    text, sigmoid), never a Python loop per text.
     """
 
-    def __init__(self, model_dir: str, batch_size: int = 16, max_tokens: int = 512):
+    def __init__(self, model_dir: str, max_tokens: int = 512):
         self.model_dir = model_dir.rstrip("/")
-        self.batch_size = batch_size
         self.max_tokens = max_tokens
 
     def score(self, df: DataFrame, text: str = "text_content", out: str = "toxicity_score") -> DataFrame:
@@ -108,22 +110,35 @@ class LinearTextModelScorer:
         payload = "".join(r.value for r in spark.read.text(self.model_dir).collect())
         raw = json.loads(payload)
         model = spark.sparkContext.broadcast((dict(raw["weights"]), float(raw["intercept"])))
-        batch_size = self.batch_size
+        key = f"linear-{uuid.uuid4().hex}"
 
         @F.pandas_udf(T.FloatType())
         def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            weights, intercept = model.value
+            if key not in _LOADED:
+                weights, intercept = model.value
+                _LOADED[key] = (pd.Series(weights, dtype="float64"), intercept)
+            weights, intercept = _LOADED[key]
             for tokens in batches:
-                scores = []
-                for start in range(0, len(tokens), batch_size):
-                    for words in tokens.iloc[start:start + batch_size]:
-                        z = intercept + sum(weights.get(w, 0.0) for w in set(words))
-                        scores.append(1.0 / (1.0 + math.exp(-z)))
-                yield pd.Series(scores, dtype="float32")
+                yield linear_scores(tokens.reset_index(drop=True), weights, intercept)
 
         return df.withColumn(out, predict(model_tokens(F.col(text), self.max_tokens)))
 
 
+def linear_scores(tokens: pd.Series, weights: pd.Series, intercept: float) -> pd.Series:
+    """Sigmoid of intercept + the weights of each text's distinct words.
+
+    ``tokens`` holds one word list per text (null or empty: no words); a word
+    without a weight adds nothing. The words of a text are summed in their
+    order of first appearance, so a text gets the same score in any batch.
+    """
+    flat = tokens.explode().dropna()
+    pairs = pd.DataFrame({"row": flat.index.to_numpy(), "word": flat.to_numpy()}).drop_duplicates()
+    contributions = pairs["word"].map(weights).fillna(0.0)
+    sums = contributions.groupby(pairs["row"].to_numpy()).sum().reindex(range(len(tokens)), fill_value=0.0)
+    z = np.clip(sums.to_numpy() + intercept, -700.0, 700.0)
+    return pd.Series(1.0 / (1.0 + np.exp(-z)), dtype="float32")
+
+
 class PythonModelScorer:
     """Any Python text classifier, applied in Arrow batches.
 

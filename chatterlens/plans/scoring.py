@@ -111,7 +111,7 @@ def train_toxicity_scorer(spark: SparkSession, tables_dir: str, model_dir: str |
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                   batch_size: int = 16, max_tokens: int = 512) -> DataFrame:
+                   max_tokens: int = 512) -> DataFrame:
     """Scores every labeled comment with the trained model.
 
     Without ``model_dir`` the model is first trained by
@@ -121,7 +121,7 @@ def score_toxicity(spark: SparkSession, tables_dir: str, model_dir: str | None =
         model_dir = new_work_dir(spark, "toxicity-model")
         train_toxicity_scorer(spark, tables_dir, model_dir)
     labeled = read_table(spark, tables_dir, "labeled_comments").where(F.col("text").isNotNull())
-    scorer = LinearTextModelScorer(f"{model_dir}/model", batch_size, max_tokens)
+    scorer = LinearTextModelScorer(f"{model_dir}/model", max_tokens)
     return scorer.score(labeled.select("comment_id", "text"), "text").select("comment_id", "toxicity_score")
 
 

@@ -2,7 +2,11 @@
 
 import os
 
-from chatterlens.operators.scoring import LinearTextModelScorer, PythonModelScorer
+import math
+
+import pandas as pd
+
+from chatterlens.operators.scoring import LinearTextModelScorer, PythonModelScorer, linear_scores
 from chatterlens.operators.training import roc_auc
 from chatterlens.plans import dashboard, reports
 from chatterlens.plans import scoring as P
@@ -19,10 +23,16 @@ def test_trained_model_reaches_held_out_quality(spark, scratch):
     assert metrics.held_out_rows == n and metrics.roc_auc >= 0.85
 
     labeled = read_table(spark, tables, "labeled_comments").select("comment_id", "text")
-    small = LinearTextModelScorer(f"{scratch}/model", batch_size=1).score(labeled.repartition(7), "text")
-    large = LinearTextModelScorer(f"{scratch}/model", batch_size=64).score(labeled.coalesce(1), "text")
-    a = {r.comment_id: r.toxicity_score for r in small.collect()}
-    b = {r.comment_id: r.toxicity_score for r in large.collect()}
+    scores = {}
+    for rows_per_batch, layout in ((1, labeled.repartition(7)), (64, labeled.coalesce(1))):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows_per_batch))
+        try:
+            scored = LinearTextModelScorer(f"{scratch}/model").score(layout, "text")
+            scores[rows_per_batch] = {r.comment_id: r.toxicity_score for r in scored.collect()}
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    a, b = scores[1], scores[64]
+    small = LinearTextModelScorer(f"{scratch}/model").score(labeled, "text")
     assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
     by_text = {}
     for r in small.collect():
@@ -68,3 +78,16 @@ def test_dashboard_refresh_writes_every_report(spark, sf_mid, scratch):
     assert {r.source for r in comments.select("source").distinct().collect()} == {"reddit"}
     assert len(reddit) == 9
     assert spark.read.parquet(reddit["headline_figures"]).first().total_comments == comments.count()
+
+
+def test_linear_scores_equal_a_text_by_text_sum():
+    weights = {"idiot": 2.0, "spark": -0.5, "trash": 1.25}
+    intercept = -1.0
+    texts = [["idiot", "idiot", "spark"], [], None, ["unknown"], ["trash", "spark", "idiot", "trash"],
+             ["spark"]]
+    got = linear_scores(pd.Series(texts, index=[5, 9, 2, 7, 1, 3]).reset_index(drop=True),
+                        pd.Series(weights), intercept)
+    for words, score in zip(texts, got):
+        z = intercept + sum(weights.get(w, 0.0) for w in set(words or []))
+        assert abs(score - 1.0 / (1.0 + math.exp(-z))) < 1e-6
+    assert len(got) == len(texts) and got.dtype == "float32"
