@@ -10,7 +10,9 @@ with Spark's own stateful operators, all in the JVM:
 * a version is retracted (-1) when a later version of its comment arrives:
   a stream-stream left-semi self-join on (source, _id) emits each version at
   most once, when its first later version shows up, so no pairs of versions
-  are ever formed however often a comment is rewritten.
+  are ever formed however often a comment is rewritten. Only the retracted
+  side needs deduplicating: copies on the replacing side match the same
+  version, which the semi-join still emits once.
 
 A rewrite is expected within ``horizon`` (default ten years) of the version
 it replaces; the watermark on written_at with that delay lets the state
@@ -22,14 +24,17 @@ else. Use the RocksDB state store provider for large states.
 totals after batch n = totals after batch n-1 + the batch's deltas, grouped.
 Each snapshot lands in ``<work>/<table>/batch_id=<n>``, is computed only from
 the previous snapshot and the batch, and replaces its own folder, so a
-replayed batch yields the same snapshot. A batch costs the size of the
-totals (one row per group), never a rescan of the history.
+replayed batch yields the same snapshot. A batch without deltas (such as the
+one that only advances the watermark) writes nothing; readers take the
+latest snapshot. A batch costs the size of the totals (one row per group),
+never a rescan of the history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.times import utc_hour
@@ -46,6 +51,11 @@ TOTALS = {
     "hour_totals": ["hour", "source"],
 }
 
+# Types of the grouping columns and of the totals themselves.
+KEY_TYPES = {"source": T.StringType(), "post_title": T.StringType(),
+             "author": T.StringType(), "hour": T.TimestampType()}
+VALUE_FIELDS = [T.StructField("n", T.LongType()), T.StructField("score_sum", T.DoubleType())]
+
 
 def version_rows(scored_log: DataFrame) -> DataFrame:
     """The fields totals depend on, one row per written version."""
@@ -65,9 +75,9 @@ REWRITE_HORIZON = "3650 days"
 
 def version_deltas(scored_log: DataFrame, horizon: str = REWRITE_HORIZON) -> DataFrame:
     """+1 for every version of a comment, -1 when a later version replaces it."""
-    versions = (version_rows(scored_log).withWatermark("written_at", horizon)
-                .dropDuplicates(VERSION_KEY))
-    later = versions.select(F.col("source").alias("_l_source"), F.col("_id").alias("_l_id"),
+    rows = version_rows(scored_log).withWatermark("written_at", horizon)
+    versions = rows.dropDuplicates(VERSION_KEY)
+    later = rows.select(F.col("source").alias("_l_source"), F.col("_id").alias("_l_id"),
                             F.col("written_at").alias("_l_written_at"))
     replaced = versions.join(
         later,
@@ -97,6 +107,8 @@ class TotalsWriter:
         spark = deltas.sparkSession
         deltas = deltas.persist()
         try:
+            if deltas.isEmpty():
+                return
             for table, keys in TOTALS.items():
                 change = (deltas.groupBy(*keys)
                           .agg(F.sum("sign").cast("long").alias("n"),
@@ -126,9 +138,14 @@ def snapshot_batches(spark: SparkSession, folder: str) -> list[int]:
             if name.startswith("batch_id=")]
 
 
+def totals_schema(table: str) -> T.StructType:
+    keys = [T.StructField(k, KEY_TYPES[k]) for k in TOTALS[table]]
+    return T.StructType(keys + VALUE_FIELDS)
+
+
 def read_totals(spark: SparkSession, work: str, table: str) -> DataFrame:
-    """The latest snapshot of a totals table."""
+    """The latest snapshot of a totals table; empty before any comment."""
     batches = snapshot_batches(spark, f"{work}/{table}")
     if not batches:
-        raise FileNotFoundError(f"no totals written under {work}/{table}")
+        return spark.createDataFrame([], totals_schema(table))
     return spark.read.parquet(f"{work}/{table}/batch_id={max(batches)}")

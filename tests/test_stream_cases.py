@@ -142,3 +142,18 @@ def test_a_comment_rewritten_many_times_counts_once(spark, scratch):
     post = RT.read_totals(spark, f"{scratch}/work", "post_totals").collect()
     assert [(r.post_title, r.n) for r in post] == [("T0", 1)]
     assert abs(post[0].score_sum - 39 / 40.0) < 1e-6
+
+
+def test_running_totals_of_an_empty_log_are_empty(spark, scratch):
+    from chatterlens.schemas import SCORED_LOG_SCHEMA
+    from chatterlens.streaming import live as L
+    from chatterlens.streaming import running as RT
+
+    spark.createDataFrame([], SCORED_LOG_SCHEMA).write.parquet(f"{scratch}/log")
+    stream = spark.readStream.schema(SCORED_LOG_SCHEMA).parquet(f"{scratch}/log")
+    RT.start_running_totals(stream, f"{scratch}/work", f"{scratch}/ck",
+                            {"availableNow": True}).awaitTermination()
+    for table in RT.TOTALS:
+        assert RT.read_totals(spark, f"{scratch}/work", table).count() == 0
+    figures = L.headline_figures(RT.read_totals(spark, f"{scratch}/work", "author_totals")).first()
+    assert (figures.total_comments, figures.unique_authors, figures.mean_score) == (0, 0, None)
