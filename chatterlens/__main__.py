@@ -3,7 +3,7 @@
     python -m chatterlens JOB TABLES_DIR [--out PATH] [--show N] [--master URL]
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet. ``python -m chatterlens --list`` prints the job names.
+as Parquet to a new folder (the job fails if PATH already exists). ``python -m chatterlens --list`` prints the job names.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = available[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=80)
     spark.stop()

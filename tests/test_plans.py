@@ -61,3 +61,12 @@ def test_a_key_with_a_third_of_the_rows_resolves_to_one_row(spark):
     latest = latest_per_key(hot.unionByName(rest).repartition(8), ["k"], ["v"])
     assert latest.count() == 6001
     assert latest.where("k = 'hot'").first().v == 2999
+
+
+def test_command_line_lists_every_job(capsys):
+    from chatterlens.__main__ import jobs, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == sorted(jobs())
+    assert {"top_toxic_posts", "word_trend_by_hour", "score_comment_stream"} <= set(listed)
