@@ -72,16 +72,21 @@ def youtube_records(spark: SparkSession, tables_dir: str, top_videos: int = 3, t
     """First-seen YouTube records; rejects go to quarantine tables.
 
     ``state`` keeps the ids emitted by earlier runs (``<state>/emitted``) and
-    the quarantine tables; ids emitted before are not emitted again.
+    the quarantine tables; ids emitted before are not emitted again. The
+    newest comments of each kept fetch are written once per run (under
+    ``<state>/runs/<id>``) and read back, so the threads are flattened and
+    ranked once for both the time quarantine and the records.
     """
     state = state or new_work_dir(spark, "youtube-collector")
+    run = f"{state}/runs/{run_id()}"
     threads = read_table(spark, tables_dir, "youtube_threads")
     I.reject_failed_fetches(threads).write.mode("append").parquet(f"{state}/quarantine/fetches")
 
     videos = I.kept_videos(read_table(spark, tables_dir, "youtube_searches"), top_videos, queries)
     fetched = I.flatten_threads(threads.where(F.col("error").isNull()))
-    newest = I.newest_per_fetch(fetched.join(videos.select("video_id"), "video_id", "left_semi"),
-                                top_comments)
+    I.newest_per_fetch(fetched.join(videos.select("video_id"), "video_id", "left_semi"),
+                       top_comments).write.mode("errorifexists").parquet(f"{run}/newest")
+    newest = spark.read.parquet(f"{run}/newest")
     I.reject_bad_times(newest).write.mode("append").parquet(f"{state}/quarantine/times")
 
     if path_exists(spark, f"{state}/emitted"):
@@ -90,9 +95,8 @@ def youtube_records(spark: SparkSession, tables_dir: str, top_videos: int = 3, t
         emitted = spark.createDataFrame([], "comment_id string")
     fresh = I.drop_seen(newest, emitted)
     records = I.harmonize_youtube(fresh.join(videos, "video_id", "inner"))
-    run_output = f"{state}/runs/{run_id()}"
-    records.write.mode("errorifexists").parquet(run_output)
-    out = spark.read.parquet(run_output)
+    records.write.mode("errorifexists").parquet(f"{run}/records")
+    out = spark.read.parquet(f"{run}/records")
     out.select(F.col("id").alias("comment_id")).write.mode("append").parquet(f"{state}/emitted")
     return out
 
