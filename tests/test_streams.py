@@ -6,7 +6,7 @@ from chatterlens.plans import collection as C
 from chatterlens.plans import reports as R
 from chatterlens.plans import scoring as SC
 from chatterlens.plans import streams as P
-from tests.compare import assert_same, rows_of_spark
+from tests.compare import assert_same, duck, rows_of_spark
 
 CASES = [
     (P.score_comment_stream, SC.BACKFILL_COMMENT_SCORES_SQL),
@@ -46,6 +46,19 @@ def test_approx_unique_authors_is_exact_when_small(spark, sf_mid):
     assert_same(R.approx_unique_authors(spark, sf_mid), sf_mid, R.UNIQUE_AUTHORS_SQL)
 
 
+@pytest.mark.parametrize("job", [R.approx_unique_authors, P.approx_unique_authors_stream],
+                         ids=["batch", "stream"])
+def test_approx_unique_authors_within_the_sketch_error(spark, job):
+    import os
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    _, rows = duck(tables, R.UNIQUE_AUTHORS_SQL)
+    exact = rows[0][0]
+    estimate = job(spark, tables).first().unique_authors
+    # 2^14 buckets: relative standard error about 0.8%; allow three of them.
+    assert abs(estimate - exact) <= 0.025 * exact
+
+
 def _split_by(df, column, pieces, folder):
     """Writes ``df`` as ``pieces`` files in ``column`` order, one per range."""
     from pyspark.sql import Window
