@@ -73,9 +73,9 @@ def youtube_records(spark: SparkSession, tables_dir: str, top_videos: int = 3, t
 
     ``state`` keeps the ids emitted by earlier runs (``<state>/emitted``) and
     the quarantine tables; ids emitted before are not emitted again. The
-    newest comments of each kept fetch are written once per run (under
-    ``<state>/runs/<id>``) and read back, so the threads are flattened and
-    ranked once for both the time quarantine and the records.
+    newest comments of each kept fetch are ranked inside each fetch's row
+    (no shuffle), written once per run (under ``<state>/runs/<id>``) and
+    read back for both the time quarantine and the records.
     """
     state = state or new_work_dir(spark, "youtube-collector")
     run = f"{state}/runs/{run_id()}"
@@ -83,9 +83,9 @@ def youtube_records(spark: SparkSession, tables_dir: str, top_videos: int = 3, t
     I.reject_failed_fetches(threads).write.mode("append").parquet(f"{state}/quarantine/fetches")
 
     videos = I.kept_videos(read_table(spark, tables_dir, "youtube_searches"), top_videos, queries)
-    fetched = I.flatten_threads(threads.where(F.col("error").isNull()))
-    I.newest_per_fetch(fetched.join(videos.select("video_id"), "video_id", "left_semi"),
-                       top_comments).write.mode("errorifexists").parquet(f"{run}/newest")
+    newest = I.newest_per_fetch(threads.where(F.col("error").isNull()), top_comments)
+    newest.join(videos.select("video_id"), "video_id", "left_semi") \
+        .write.mode("errorifexists").parquet(f"{run}/newest")
     newest = spark.read.parquet(f"{run}/newest")
     I.reject_bad_times(newest).write.mode("append").parquet(f"{state}/quarantine/times")
 

@@ -157,3 +157,30 @@ def test_running_totals_of_an_empty_log_are_empty(spark, scratch):
         assert RT.read_totals(spark, f"{scratch}/work", table).count() == 0
     figures = L.headline_figures(RT.read_totals(spark, f"{scratch}/work", "author_totals")).first()
     assert (figures.total_comments, figures.unique_authors, figures.mean_score) == (0, 0, None)
+
+
+def test_newest_per_fetch_ranks_inside_each_page(spark):
+    from pyspark.sql import Window
+
+    from chatterlens.functions.times import lenient_api_time
+
+    # Made-up pages: equal times, unreadable and missing times, a null id,
+    # fractional seconds, and a page shorter than the cut.
+    pages = [
+        (1, dt.datetime(2024, 1, 2), "vid", None, [
+            _item("b", "2024-01-01T05:00:00Z"), _item("a", "2024-01-01T05:00:00Z"),
+            _item("c", "not a time"), _item(None, "2024-01-01T03:00:00Z"),
+            _item("d", "2024-01-01T06:00:00.500Z"), _item("e", None), _item("f", "2024-01-01T01:00:00Z"),
+            _item("g", "2024-01-01T03:00:00Z")]),
+        (2, dt.datetime(2024, 1, 2), "vid", None, [_item("z", "2024-01-01T00:00:00Z")]),
+        (3, dt.datetime(2024, 1, 2), "vid", None, [_item("x", None), _item("w", "bad")]),
+    ]
+    threads = spark.createDataFrame(pages, YOUTUBE_THREAD_SCHEMA)
+    got = sorted(tuple(r) for r in I.newest_per_fetch(threads, 5).collect())
+    flat = I.flatten_threads(threads)
+    order = Window.partitionBy("fetch_id").orderBy(
+        lenient_api_time(F.col("published_at")).desc_nulls_last(), F.col("comment_id").asc())
+    brute = flat.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= 5).drop("_n")
+    assert got == sorted(tuple(r) for r in brute.collect())
+    firsts = [r.comment_id for r in I.newest_per_fetch(threads, 5).where(F.col("fetch_id") == 1).collect()]
+    assert firsts == ["d", "a", "b", None, "g"]
