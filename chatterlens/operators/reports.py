@@ -81,6 +81,41 @@ def hourly_toxicity(df: DataFrame, as_of: str | dt.datetime | None = None, hours
             .agg(F.count(F.lit(1)).alias("volume"), F.avg(score_or_zero()).alias("mean_score")))
 
 
+def post_toxicity_trend(df: DataFrame, as_of: str | dt.datetime | None = None, hours: int = 48) -> DataFrame:
+    """Comments and mean score per post title and UTC hour since ``as_of - hours``.
+
+    Shows when a discussion turned toxic. One aggregate keyed on (title, hour):
+    a viral post spreads over as many groups as it has active hours, and the
+    map-side partial aggregate folds its rows before the shuffle.
+    """
+    recent = recent_comments(df, as_of, hours).where(F.col("post_title").isNotNull())
+    return (recent.groupBy("post_title", utc_hour(F.col("timestamp")).alias("hour"))
+            .agg(F.count(F.lit(1)).alias("volume"), F.avg(score_or_zero()).alias("mean_score")))
+
+
+def rising_posts(df: DataFrame, as_of: str | dt.datetime | None = None, hours: int = 48) -> DataFrame:
+    """Titles whose comments in the last hour exceed their hourly mean before it.
+
+    The last hour is ``[as_of - 1h, as_of)``; the baseline is the mean count per
+    hour over ``[as_of - hours, as_of - 1h)``, empty hours included, so a title
+    first seen in the last hour always rises. Comments after ``as_of`` are not
+    counted. Both counts come from one aggregate per title.
+    """
+    end = utc_instant(as_of)
+    last_start = end - F.make_dt_interval(hours=F.lit(1))
+    start = end - F.make_dt_interval(hours=F.lit(hours))
+    ts = F.col("timestamp")
+    in_last = (ts >= last_start) & (ts < end)
+    window = (df.where(F.col("post_title").isNotNull() & (ts >= start) & (ts < end))
+              .groupBy("post_title")
+              .agg(F.count_if(in_last).alias("last_hour_comments"),
+                   F.count_if(~in_last).alias("before_comments")))
+    return (window
+            .select("post_title", "last_hour_comments",
+                    (F.col("before_comments") / F.lit(hours - 1)).alias("mean_hourly_before"))
+            .where(F.col("last_hour_comments") > F.col("mean_hourly_before")))
+
+
 def post_toxicity(df: DataFrame) -> DataFrame:
     """Mean score per post title; posts sharing a title are one group."""
     return (df.where(F.col("post_title").isNotNull())

@@ -64,6 +64,17 @@ def hourly_toxicity(spark: SparkSession, tables_dir: str, sources: Sequence[str]
                              as_of, hours)
 
 
+def post_toxicity_trend(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
+                        as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
+    return R.post_toxicity_trend(
+        comments(spark, tables_dir, ["post_title", "timestamp", "toxicity_score"], sources), as_of, hours)
+
+
+def rising_posts(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
+                 as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
+    return R.rising_posts(comments(spark, tables_dir, ["post_title", "timestamp"], sources), as_of, hours)
+
+
 def post_toxicity(spark: SparkSession, tables_dir: str, sources: Sequence[str] = ()) -> DataFrame:
     return R.post_toxicity(comments(spark, tables_dir, ["post_title", "toxicity_score"], sources))
 
@@ -226,6 +237,27 @@ FROM analysis
 WHERE timestamp >= TIMESTAMP '{REPORT_AS_OF}' - INTERVAL 48 HOUR AND source IS NOT NULL
 GROUP BY 1, 2"""
 
+POST_TOXICITY_TREND_SQL = ANALYSIS_SQL + f"""
+SELECT post_title, date_trunc('hour', timestamp) AS hour, count(*) AS volume,
+       avg(coalesce(toxicity_score, 0.0)) AS mean_score
+FROM analysis
+WHERE timestamp >= TIMESTAMP '{REPORT_AS_OF}' - INTERVAL 48 HOUR AND post_title IS NOT NULL
+GROUP BY 1, 2"""
+
+RISING_POSTS_SQL = ANALYSIS_SQL + f"""
+SELECT * FROM (
+  SELECT post_title,
+         count(*) FILTER (WHERE timestamp >= TIMESTAMP '{REPORT_AS_OF}' - INTERVAL 1 HOUR)
+           AS last_hour_comments,
+         count(*) FILTER (WHERE timestamp < TIMESTAMP '{REPORT_AS_OF}' - INTERVAL 1 HOUR) / 47.0
+           AS mean_hourly_before
+  FROM analysis
+  WHERE post_title IS NOT NULL
+    AND timestamp >= TIMESTAMP '{REPORT_AS_OF}' - INTERVAL 48 HOUR
+    AND timestamp < TIMESTAMP '{REPORT_AS_OF}'
+  GROUP BY post_title)
+WHERE last_hour_comments > mean_hourly_before"""
+
 POST_TOXICITY_SQL = ANALYSIS_SQL + """
 SELECT post_title, avg(coalesce(toxicity_score, 0.0)) AS mean_score
 FROM analysis WHERE post_title IS NOT NULL GROUP BY post_title"""

@@ -31,6 +31,8 @@ CASES = [
     (P.author_toxicity_by_source, P.AUTHOR_TOXICITY_BY_SOURCE_SQL),
     (P.compact_scored_store, P.COMPACT_SCORED_STORE_SQL),
     (P.hourly_toxicity, P.HOURLY_TOXICITY_SQL),
+    (P.post_toxicity_trend, P.POST_TOXICITY_TREND_SQL),
+    (P.rising_posts, P.RISING_POSTS_SQL),
 ]
 
 
@@ -50,3 +52,58 @@ def test_upsert_twice_changes_nothing(spark, sf_mid, scratch):
     assert_same(second, sf_mid, P.COMPACT_SCORED_STORE_SQL)
     assert first.count() == second.count()
     assert P.latest_store_version(spark, scratch) == 1
+
+
+def test_rising_posts_compares_last_hour_with_the_hours_before(spark):
+    import datetime as dt
+
+    from chatterlens.operators import reports as R
+
+    utc = dt.timezone.utc
+
+    def at(d, h, m=0):
+        return dt.datetime(2026, 3, d, h, m, tzinfo=utc)
+
+    rows = [
+        # "steady": 47 comments over the baseline (one per hour), 1 in the last hour: 1 > 1 fails.
+        *[("steady", at(30, 0) + dt.timedelta(hours=i)) for i in range(47)],
+        ("steady", at(31, 23, 0)),
+        # "rising": 2 in the last hour against 46 over the 47 hours before.
+        ("rising", at(31, 23, 0)), ("rising", at(31, 23, 59)),
+        *[("rising", at(30, 0, 30) + dt.timedelta(hours=i)) for i in range(46)],
+        # "new": first seen in the last hour.
+        ("new", at(31, 23, 30)),
+        # Exactly at as_of, after it, before the window or without a time: not counted.
+        ("late", dt.datetime(2026, 4, 1, 0, 0, tzinfo=utc)),
+        ("late", dt.datetime(2026, 4, 1, 5, 0, tzinfo=utc)),
+        ("old", at(29, 23, 59)), ("old", None),
+        # Without a title there is no group.
+        (None, at(31, 23, 10)),
+    ]
+    df = spark.createDataFrame(rows, "post_title string, timestamp timestamp")
+    got = {(r.post_title, r.last_hour_comments, round(r.mean_hourly_before, 9))
+           for r in R.rising_posts(df, "2026-04-01 00:00:00").collect()}
+    assert got == {("rising", 2, round(46 / 47, 9)), ("new", 1, 0.0)}
+
+
+def test_post_toxicity_trend_groups_title_and_hour(spark):
+    import datetime as dt
+
+    from chatterlens.operators import reports as R
+
+    utc = dt.timezone.utc
+    rows = [
+        ("A", dt.datetime(2026, 3, 31, 10, 5, tzinfo=utc), 0.5),
+        ("A", dt.datetime(2026, 3, 31, 10, 55, tzinfo=utc), None),
+        ("A", dt.datetime(2026, 3, 31, 11, 0, tzinfo=utc), 0.9),
+        ("B", dt.datetime(2026, 3, 31, 10, 30, tzinfo=utc), 0.2),
+        # Outside the window, without a time or without a title: left out.
+        ("A", dt.datetime(2026, 3, 29, 23, 59, tzinfo=utc), 1.0),
+        ("A", None, 1.0),
+        (None, dt.datetime(2026, 3, 31, 10, 0, tzinfo=utc), 1.0),
+    ]
+    df = spark.createDataFrame(rows, "post_title string, timestamp timestamp, toxicity_score double")
+    got = {(r.post_title, r.hour, r.volume, round(r.mean_score, 9))
+           for r in R.post_toxicity_trend(df, "2026-04-01 00:00:00").collect()}
+    assert got == {("A", dt.datetime(2026, 3, 31, 10), 2, 0.25), ("A", dt.datetime(2026, 3, 31, 11), 1, 0.9),
+                   ("B", dt.datetime(2026, 3, 31, 10), 1, 0.2)}
