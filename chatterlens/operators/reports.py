@@ -101,6 +101,8 @@ def rising_posts(df: DataFrame, as_of: str | dt.datetime | None = None, hours: i
     first seen in the last hour always rises. Comments after ``as_of`` are not
     counted. Both counts come from one aggregate per title.
     """
+    if hours < 2:
+        raise ValueError("rising_posts needs at least one baseline hour (hours >= 2)")
     end = utc_instant(as_of)
     last_start = end - F.make_dt_interval(hours=F.lit(1))
     start = end - F.make_dt_interval(hours=F.lit(hours))

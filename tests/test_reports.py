@@ -107,3 +107,11 @@ def test_post_toxicity_trend_groups_title_and_hour(spark):
            for r in R.post_toxicity_trend(df, "2026-04-01 00:00:00").collect()}
     assert got == {("A", dt.datetime(2026, 3, 31, 10), 2, 0.25), ("A", dt.datetime(2026, 3, 31, 11), 1, 0.9),
                    ("B", dt.datetime(2026, 3, 31, 10), 1, 0.2)}
+
+
+def test_rising_posts_refuses_a_window_without_baseline(spark):
+    from chatterlens.operators import reports as R
+
+    df = spark.createDataFrame([], "post_title string, timestamp timestamp")
+    with pytest.raises(ValueError):
+        R.rising_posts(df, "2026-04-01 00:00:00", hours=1)
