@@ -20,7 +20,7 @@ from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -305,18 +305,22 @@ def share_codec(spark: SparkSession, path: str) -> Broadcast:
 
 def encoded(text: Column, codec: Broadcast) -> Column:
     """The token ids of ``text`` as ``array<int>``; a null text gives no ids."""
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series([ids.view("<i4") for ids in codec.value.encode(texts)], texts.index, object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        found = list(codec.value.encode(t.as_py() for t in texts))
+        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+        flat = np.concatenate([*found, np.empty(0, "<u4")]).astype("<u4").view("<i4")
+        return pa.ListArray.from_arrays(ends, pa.array(flat))
 
     return encode(text)
 
 
 def decoded(ids: Column, codec: Broadcast) -> Column:
     """The bytes that token ids stand for; null ids give null."""
-    @F.pandas_udf("binary")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else codec.value.decode(r) for r in rows], rows.index, object)
+    @F.arrow_udf("binary")
+    def decode(rows: pa.Array) -> pa.Array:
+        return pa.array((codec.value.decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows),
+                        pa.binary())
 
     return decode(ids)
 

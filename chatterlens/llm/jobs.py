@@ -4,27 +4,49 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chatterlens.llm import byte_bpe, packing
+from chatterlens.llm import byte_bpe, packing, quality, simhash, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _vocabulary(name: str) -> str:
+def vocabulary(name: str) -> str:
     """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """A stable fold number of each document, for held-out measurements."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens from all documents, one row per piece."""
     docs = _table(spark, tables_dir, "documents")
-    return packing.pack_documents(docs, _vocabulary("byte_bpe_50k.json"), with_ids=False)
+    return packing.pack_documents(docs, vocabulary("byte_bpe_50k.json"), with_ids=False)
 
 
 def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document encoded and decoded."""
     docs = _table(spark, tables_dir, "documents")
-    return byte_bpe.round_trip_digests(docs, _vocabulary("byte_bpe_multi_50k.tiktoken"))
+    return byte_bpe.round_trip_digests(docs, vocabulary("byte_bpe_multi_50k.tiktoken"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Length, repetition and symbol measures of every document, and whether to keep it."""
+    return quality.judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    return simhash.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from three quarters of the labels."""
+    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    return toxicity.score_documents(docs, labels, _fold(4) == 2)
