@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.llm import byte_bpe, packing, quality, simhash, toxicity
+from chatterlens.llm import (
+    byte_bpe, html_text, language_id, nearest, packing, quality, simhash, toxicity, url_filter,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +52,33 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from three quarters of the labels."""
     docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
     return toxicity.score_documents(docs, labels, _fold(4) == 2)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    return nearest.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the documents."""
+    return language_id.identify_languages(_table(spark, tables_dir, "documents"), _fold(4) == 2)
+
+
+# Verdicts for hosts and the paths on them.
+URL_RULES = [
+    (url_filter.ALLOW, "com/"),
+    (url_filter.BLOCK, "example.com/en/"),
+    (url_filter.ALLOW, "www.example.com/en/"),
+    (url_filter.BLOCK, "net/es/"),
+    (url_filter.BLOCK, "net/fr/"),
+]
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL rules allow each page."""
+    return url_filter.judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
