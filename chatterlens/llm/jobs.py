@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm import (
-    byte_bpe, html_text, language_id, nearest, packing, quality, simhash, toxicity, url_filter,
+    byte_bpe, html_text, katz, language_id, nearest, packing, quality, simhash, toxicity, url_filter,
 )
 
 
@@ -82,3 +82,8 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a word model of nine tenths of them."""
+    return katz.katz_scores(_table(spark, tables_dir, "documents"), _fold(10) == 0)
