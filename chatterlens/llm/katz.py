@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.session import new_work_dir, ship_package
 
-BLOCK_CHARS = 14_000_000
+BLOCK_CHARS = 7_000_000
 CHUNK_BYTES = 2_000_000
 PART_TOKENS = 2_000_000
 # Counts up to this one get Good-Turing discounts; larger ones lose as much as it does.
