@@ -75,13 +75,13 @@ def _powers_for(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS[size]
 
 
-def packed(values: np.ndarray) -> bytes:
+def packed(values: np.ndarray, width: int = 8) -> bytes:
     """Values byte by byte, all first bytes first: small or sorted values then compress well."""
-    return np.ascontiguousarray(values, "<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return np.ascontiguousarray(values, f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
 
-def unpacked(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+def unpacked(raw: bytes, width: int = 8) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(f"<u{width}").ravel()
 
 
 def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,7 +94,7 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return pd.DataFrame({
             "block": [number], "ids": [docs["id"].tolist()], "learned": [docs["learned"].tolist()],
             "lengths": [np.concatenate([p[2] for p in parts]).tolist()],
-            "words": [packed(np.diff(words, prepend=np.uint64(0)))], "tokens": [packed(tokens)],
+            "words": [packed(np.diff(words, prepend=np.uint64(0)))], "tokens": [packed(tokens, 4)],
             "n_tokens": [len(tokens)], "n_learned": [int(docs["learned"].sum())]})
 
     for batch in batches:
@@ -119,7 +119,7 @@ class Block:
     def __init__(self, row):
         self.lengths = np.array(row.lengths, np.int64)
         self.words = np.cumsum(unpacked(row.words), dtype=np.uint64)
-        self.tokens = unpacked(row.tokens).astype(np.int64)
+        self.tokens = unpacked(row.tokens, 4).astype(np.int64)
         self.first = np.cumsum(self.lengths) - self.lengths
         self.before = np.append(-1, self.tokens[:-1])
         self.before[self.first] = -1
