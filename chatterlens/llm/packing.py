@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ SENTENCE_CUT = 8
 FORCED_CUT = 256
 # Tokens solved at once; the last, unfinished sequence moves on to the next solve.
 CHUNK_TOKENS = 1_000_000
+# Pieces handed to Spark at once; their ids take the most memory.
+FRAME_PIECES = 300
 COLUMNS = ("start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
            "`offset` long, ids array<int>")
 
@@ -151,10 +154,10 @@ def pack_documents(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: i
                 yield from packer.add(doc_id, np.append(ids, np.uint32(end_id)).astype("<u4"))
 
         for batch in batches:
-            yield frame(rows(batch))
-        yield frame(packer.solve(last=True))
+            yield from map(frame, batched(rows(batch), FRAME_PIECES))
+        yield from map(frame, batched(packer.solve(last=True), FRAME_PIECES))
 
-    def frame(rows: Iterator[tuple]) -> pd.DataFrame:
+    def frame(rows: tuple[tuple, ...]) -> pd.DataFrame:
         found = pd.DataFrame(list(rows), columns=names)
         return found.astype({c: "int64" for c in names[1:-1]})
 
