@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from chatterlens.session import new_work_dir, ship_package
 
-BLOCK_CHARS = 7_000_000
-CHUNK_BYTES = 2_000_000
+BLOCK_CHARS = 4_500_000
+CHUNK_CHARS = 1_500_000
 PART_TOKENS = 2_000_000
 # Counts up to this one get Good-Turing discounts; larger ones lose as much as it does.
 GOOD_TURING_UP_TO = 5
@@ -98,14 +98,14 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "n_tokens": [len(tokens)], "n_learned": [int(docs["learned"].sum())]})
 
     for batch in batches:
-        texts = [(t or "").encode().lower() for t in batch["text"]]
-        sizes = np.cumsum([len(t) for t in texts])
-        cuts = [0, *(np.flatnonzero(np.diff(sizes // CHUNK_BYTES)) + 1).tolist(), len(texts)]
+        sizes = np.cumsum([len(t or "") for t in batch["text"]])
+        cuts = [0, *(np.flatnonzero(np.diff(sizes // CHUNK_CHARS)) + 1).tolist(), len(batch)]
         for a, b in zip(cuts, cuts[1:]):
             if a == b:
                 continue
-            parts.append((batch.iloc[a:b][["id", "learned"]], *token_hashes(texts[a:b])))
-            chars += sum(map(len, texts[a:b])) + 2 * (b - a)
+            texts = [(t or "").encode().lower() for t in batch["text"].iloc[a:b]]
+            parts.append((batch.iloc[a:b][["id", "learned"]], *token_hashes(texts)))
+            chars += sum(map(len, texts)) + 2 * (b - a)
             if chars >= BLOCK_CHARS:
                 yield block()
                 parts, chars, number = [], 0, number + 1
