@@ -53,10 +53,13 @@ class HashTables:
         products = self.as_queries(sample[:200]) @ points.T
         rank = min(len(sample) - 1, 1 + round(k * len(sample) / max(1, vectors)))
         near = np.sort(products, axis=1)[:, ::-1][:, rank]
-        # On a sphere, a neighbour projects on average to this share of the
-        # query's projection, with this deviation.
-        self.share = float(np.clip(near.mean() / longest ** 2, 0, 1 - 1e-9))
-        self.deviation = longest * (1 - self.share ** 2) ** 0.5
+        # A neighbour projects on average to this share of the query's
+        # projection beyond the middle of all vectors, with this deviation. The
+        # share is one that nine in ten queries' neighbours reach.
+        self.share = float(np.clip(np.quantile(near, 0.1) / longest ** 2, 0, 1))
+        asking = np.einsum("tdj,nj->tdn", self.directions, self.as_queries(sample)).std(axis=2)
+        self.middle = middle
+        self.deviation = np.sqrt(np.maximum(spread ** 2 - (self.share * asking) ** 2, (0.1 * spread) ** 2 + 1e-24))
 
     def extended(self, x: np.ndarray) -> np.ndarray:
         rest = np.sqrt(np.maximum(0, self.longest ** 2 - (x * x).sum(axis=1)))
@@ -74,7 +77,8 @@ class HashTables:
     def visits(self, x: np.ndarray, table: int, met: float) -> list[np.ndarray]:
         """The buckets that each query visits in ``table``, likeliest first."""
         projected = self.as_queries(x) @ self.directions[table].T
-        below = _phi((self.edges[table] - self.share * projected[..., None]) / self.deviation)
+        expected = self.middle[table] + self.share * projected
+        below = _phi((self.edges[table] - expected[..., None]) / self.deviation[table][:, None])
         ends = np.concatenate([np.zeros((*projected.shape, 1)), below, np.ones((*projected.shape, 1))], axis=2)
         chance = np.diff(ends, axis=2)
         likely = np.ones((len(x), self.codes.shape[1]))
