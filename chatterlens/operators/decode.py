@@ -25,8 +25,19 @@ def value_text(value: str | Column = "value") -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when ``text`` is one complete, valid JSON object."""
-    return text.isNotNull() & F.json_object_keys(text).isNotNull()
+    """True when ``text`` is one complete, valid JSON object and nothing else.
+
+    Parsing against a schema of the error column alone reports any syntax
+    error, single quotes included, and anything that is not an object, but
+    stops after the first value. Text after that value shows in the length of
+    an array built around it; the second array catches text that closes the
+    array itself.
+    """
+    strict = {"columnNameOfCorruptRecord": "_error", "allowSingleQuotes": "false"}
+    error = F.from_json(text, "_error string", strict)["_error"]
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    closed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    return F.coalesce(error.isNull() & alone & closed, F.lit(False))
 
 
 def parse_wire(value: str | Column = "value") -> Column:
@@ -65,12 +76,14 @@ def valid_records(decoded: DataFrame) -> DataFrame:
 
 
 def latest_records(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """One record per (source, id): the latest by (timestamp, partition, offset).
+    """One record per (source, id): that of the message the broker took last.
 
-    A null timestamp ranks below any time. ``columns`` limits what the
-    version shuffle carries (default: every column).
+    ``records`` needs ``message_time``. An edited comment keeps its own
+    timestamp, so only the broker's time tells which text is newer; partition
+    and offset break ties. ``columns`` limits what the version shuffle
+    carries (default: every column).
     """
-    return latest_per_key(records, ["source", "id"], ["timestamp", "partition", "offset"], columns)
+    return latest_per_key(records, ["source", "id"], ["message_time", "partition", "offset"], columns)
 
 
 def reject_reason(value: str | Column = "value", parsed: str = "_m") -> Column:

@@ -46,7 +46,7 @@ def scored_records(messages: DataFrame, scorer=None) -> DataFrame:
     score depends only on the text, so the order does not change results.
     """
     scorer = scorer or LexiconScorer()
-    latest = D.latest_records(D.valid_records(D.decode_messages(messages)))
+    latest = D.latest_records(D.valid_records(D.decode_messages(messages, keep_message_time=True)))
     return D.to_scored_shape(scorer.score(latest, "text_content"))
 
 
@@ -67,7 +67,8 @@ def top_toxic_posts_from_messages(spark: SparkSession, tables_dir: str, k: int =
                                   lexicon: Sequence[str] = DEFAULT_LEXICON) -> DataFrame:
     """End to end: message log -> lexicon scores -> the k most toxic titles."""
     messages = read_table(spark, tables_dir, "comment_messages")
-    latest = D.latest_records(D.valid_records(D.decode_messages(messages)), ["text_content", "metadata"])
+    latest = D.latest_records(D.valid_records(D.decode_messages(messages, keep_message_time=True)),
+                              ["text_content", "metadata"])
     scored = LexiconScorer(lexicon).score(latest, "text_content")
     titled = scored.select(
         F.coalesce(map_value(F.col("metadata"), "post_title"),
@@ -184,7 +185,7 @@ LATEST_SCORED_SQL = DECODED_SQL + f"""
   SELECT * FROM decoded
   WHERE id IS NOT NULL AND text_content IS NOT NULL AND text_content <> ''
   QUALIFY row_number() OVER (PARTITION BY source, id
-                             ORDER BY timestamp DESC NULLS LAST, "partition" DESC, "offset" DESC) = 1
+                             ORDER BY message_time DESC NULLS LAST, "partition" DESC, "offset" DESC) = 1
 ), scored AS (
   SELECT *, {_lexicon_score_sql('text_content')} AS hits FROM latest
 )

@@ -5,7 +5,7 @@ Each written batch lands in its own folder ``<store>/run=<run>/batch_id=<n>``
 and a rewrite of the same batch replaces that folder only, so replaying a
 batch after a failure is idempotent. Readers resolve the current version of
 each (source, id) with ``current_scored``: the record from the latest message
-by (timestamp, partition, offset). Nothing is rewritten in place, so a write
+by (broker time, partition, offset). Nothing is rewritten in place, so a write
 never races a reader over older batches.
 """
 
@@ -26,6 +26,7 @@ STORE_SCHEMA = T.StructType([
     T.StructField("author", T.StringType()),
     T.StructField("metadata", T.MapType(T.StringType(), T.StringType())),
     T.StructField("toxicity_score", T.FloatType()),
+    T.StructField("msg_time", T.TimestampType()),
     T.StructField("msg_partition", T.IntegerType()),
     T.StructField("msg_offset", T.LongType()),
     T.StructField("written_at", T.TimestampType()),
@@ -37,8 +38,9 @@ STORED_COLUMNS = ["id", "source", "text_content", "timestamp", "author", "metada
 
 
 def store_rows(scored: DataFrame) -> DataFrame:
-    """Scored records (with partition/offset of their message) in store shape."""
+    """Scored records (with time, partition and offset of their message) in store shape."""
     return scored.select(*STORED_COLUMNS,
+                         F.col("message_time").alias("msg_time"),
                          F.col("partition").alias("msg_partition"),
                          F.col("offset").alias("msg_offset"),
                          F.current_timestamp().alias("written_at"))
@@ -58,7 +60,7 @@ def read_log(spark: SparkSession, store: str) -> DataFrame:
 
 def current_scored(log: DataFrame) -> DataFrame:
     """One row per (source, id) from the latest message; store columns only."""
-    latest = latest_per_key(log, ["source", "id"], ["timestamp", "msg_partition", "msg_offset"],
+    latest = latest_per_key(log, ["source", "id"], ["msg_time", "msg_partition", "msg_offset"],
                             STORED_COLUMNS)
     return latest.select(*STORED_COLUMNS)
 

@@ -4,16 +4,16 @@ Messages are decoded with the fixed wire schema; each micro-batch is handled
 in ``foreachBatch``:
 
 1. the batch is persisted once, so it is read from the source once;
-2. per 10-second interval of broker time the batch's message count and valid
-   count are written to the status table (``<work>/status``);
-3. storable records (an id and non-empty text) are reduced to the latest per
+2. storable records (an id and non-empty text) are reduced to the latest per
    (source, id), scored, and written to the store as this batch's partition;
-   a failed write is tried again before the batch is given up.
+   a failed write is tried again before the batch is given up;
+3. per 10-second interval of broker time the batch's message count, valid
+   count and whether its write failed go to the status table.
 
 Both writes replace the batch's own folder, so a batch replayed after a
-failure leaves the store unchanged. A failed write records status 'failed'
-for the batch and raises, which stops the query before its offsets commit; a
-restart from the checkpoint replays that batch.
+failure leaves the store unchanged. A failed batch is recorded as such and
+raises, which stops the query before its offsets commit; a restart from the
+checkpoint replays that batch and replaces its outcome.
 """
 
 from __future__ import annotations
@@ -66,20 +66,21 @@ class ScoringBatchWriter:
                 if attempt == self.attempts:
                     raise
 
+    def _record(self, batch: DataFrame, batch_id: int, failed: bool) -> None:
+        (outcome_rows(batch, batch_id).withColumn("failed", F.lit(failed))
+         .write.mode("overwrite").parquet(f"{self.status}/run={self.run}/batch_id={batch_id}"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            outcomes = outcome_rows(batch, batch_id)
-            outcomes.write.mode("overwrite").parquet(f"{self.status}/run={self.run}/batch_id={batch_id}")
-            latest = D.latest_records(D.valid_records(batch.drop("message_time")))
-            scored = D.to_scored_shape(self.scorer.score(latest, "text_content"))
             try:
+                latest = D.latest_records(D.valid_records(batch))
+                scored = D.to_scored_shape(self.scorer.score(latest, "text_content"))
                 self._write_with_retries(scored, batch_id)
             except Exception:
-                failed = batch.sparkSession.createDataFrame(
-                    [(batch_id,)], "batch_id long").withColumn("failed_at", F.current_timestamp())
-                failed.write.mode("overwrite").parquet(f"{self.status}-failed/run={self.run}/batch_id={batch_id}")
+                self._record(batch, batch_id, failed=True)
                 raise
+            self._record(batch, batch_id, failed=False)
         finally:
             batch.unpersist()
 
@@ -122,11 +123,14 @@ def read_kafka_messages(spark: SparkSession, bootstrap_servers: str,
 def batch_outcomes(status_rows: DataFrame) -> DataFrame:
     """Outcome per 10-second interval: received, valid, and the status.
 
-    An interval split over several micro-batches is summed. 'written' when the
-    interval held valid text, else 'no_valid_text'.
+    An interval split over several micro-batches is summed. 'failed' when the
+    write of any of them failed and was not yet made good by a replay, else
+    'written' when the interval held valid text, else 'no_valid_text'.
     """
     totals = (status_rows.groupBy("batch_start")
               .agg(F.sum("received").cast("long").alias("received"),
-                   F.sum("valid").cast("long").alias("valid")))
-    status = F.when(F.col("valid") > 0, F.lit("written")).otherwise(F.lit("no_valid_text"))
+                   F.sum("valid").cast("long").alias("valid"),
+                   F.bool_or("failed").alias("failed")))
+    status = (F.when(F.col("failed"), F.lit("failed"))
+              .when(F.col("valid") > 0, F.lit("written")).otherwise(F.lit("no_valid_text")))
     return totals.select("batch_start", "received", "valid", status.alias("status"))

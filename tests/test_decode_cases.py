@@ -14,6 +14,11 @@ VALUES = [
     ('{"id": "a", "text_content": "x"', "not_json"),
     ('[{"id": "a"}]', "not_json"),
     (None, "not_json"),
+    ('{"id": "a", "text_content": "x"} tail', "not_json"),
+    ('{"id": "a", "text_content": "x"}] tail', "not_json"),
+    ('{"id": "a", "text_content": "x"}, {}', "not_json"),
+    ("{'id': 'a', 'text_content': 'x'}", "not_json"),
+    ("", "not_json"),
     ('{"text_content": "x"}', "no_id"),
     ('{"id": "a", "text_content": ""}', "empty_text"),
     ('{"id": "a"}', "empty_text"),
@@ -40,12 +45,14 @@ def test_reject_reasons_and_the_law(spark):
 
 
 def test_permissive_field_rules(spark):
-    decoded = {r.offset: r for r in D.decode_messages(messages(spark)).collect()}
-    assert all(v is None for v in [decoded[1].id, decoded[1].text_content, decoded[2].id])
-    assert decoded[7].text_content == " "
-    assert decoded[8].timestamp is None and decoded[9].timestamp is None
-    assert decoded[10].metadata is None and decoded[10].text_content == "x"
-    assert decoded[11].id == "7" and decoded[11].metadata == {"post_id": "5"}
+    decoded = [r for r in D.decode_messages(messages(spark)).orderBy("offset").collect()]
+    for row, (_, why) in zip(decoded, VALUES):
+        assert why != "not_json" or (row.id is None and row.text_content is None)
+    blank, text_time, fraction, metadata, number = decoded[-5:]
+    assert blank.text_content == " "
+    assert text_time.timestamp is None and fraction.timestamp is None
+    assert metadata.metadata is None and metadata.text_content == "x"
+    assert number.id == "7" and number.metadata == {"post_id": "5"}
 
 
 def test_label_rule(spark):

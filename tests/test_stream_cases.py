@@ -5,6 +5,8 @@ All ids, names, texts and API responses below are made up for the test.
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chatterlens.operators import ingest as I
@@ -74,7 +76,7 @@ def test_first_seen_survives_a_restart_and_keeps_old_comments(spark, scratch):
     assert got == {"a": 1, "b": 2, "old": 3, "c": 3}
 
 
-def test_horizon_drops_a_comment_older_than_the_horizon(spark, scratch):
+def test_horizon_keeps_an_unseen_comment_however_old(spark, scratch):
     src, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     polled = dt.datetime(2024, 1, 10)
     _fetches(spark, [(1, polled, "v", None, [_item("a", _iso(100)), _item("b", _iso(101))])], src)
@@ -86,18 +88,21 @@ def test_horizon_drops_a_comment_older_than_the_horizon(spark, scratch):
     DD.first_seen_stream_with_horizon(stream.parquet(src), out, ck, "48 hours",
                                       {"availableNow": True}).awaitTermination()
     got = sorted(r.comment_id for r in spark.read.parquet(out).collect())
-    assert got == ["a", "b", "c"]
+    assert got == ["a", "b", "c", "old"]
 
 
 def test_store_replay_keeps_one_latest_row(spark, scratch):
-    def batch(text, offset):
+    def batch(text, hour, partition):
+        # An edit keeps the comment's own time; only the broker's time moves on.
         return spark.createDataFrame(
-            [("k", "reddit", text, dt.datetime(2024, 1, 1), "ana", {"post_id": "p"}, 0.5, 0, offset)],
+            [("k", "reddit", text, dt.datetime(2024, 1, 1), "ana", {"post_id": "p"}, 0.5,
+              dt.datetime(2024, 1, 1, hour), partition, 7)],
             "id string, source string, text_content string, timestamp timestamp, author string, "
-            "metadata map<string,string>, toxicity_score float, partition int, offset long")
-    S.write_batch(batch("first", 1), scratch, "run", 0)
-    S.write_batch(batch("second", 2), scratch, "run", 1)
-    S.write_batch(batch("second", 2), scratch, "run", 1)
+            "metadata map<string,string>, toxicity_score float, message_time timestamp, "
+            "partition int, offset long")
+    S.write_batch(batch("first", 1, 3), scratch, "run", 0)
+    S.write_batch(batch("second", 2, 0), scratch, "run", 1)
+    S.write_batch(batch("second", 2, 0), scratch, "run", 1)
     rows = S.read_current(spark, scratch).collect()
     assert [(r.id, r.text_content) for r in rows] == [("k", "second")]
 
@@ -121,6 +126,29 @@ def test_service_retries_a_failed_write(spark, sf_small, scratch):
     assert S.read_current(spark, f"{scratch}/store").count() > 0
 
 
+def test_a_failed_batch_is_reported_until_its_replay(spark, sf_small, scratch):
+    from chatterlens.sources.tables import read_table_stream
+    from chatterlens.streaming import scoring_stream as SS
+
+    def broken(scored, store, run, batch_id):
+        raise OSError("made-up failure")
+
+    def run(write):
+        messages = read_table_stream(spark, sf_small, "comment_messages")
+        SS.start_scoring_stream(messages, f"{scratch}/store", f"{scratch}/status", f"{scratch}/ck",
+                                trigger={"availableNow": True}, write=write).awaitTermination()
+
+    def statuses():
+        outcomes = SS.batch_outcomes(spark.read.parquet(f"{scratch}/status"))
+        return {r.status for r in outcomes.select("status").collect()}
+
+    with pytest.raises(StreamingQueryException):
+        run(broken)
+    assert statuses() == {"failed"}
+    run(S.write_batch)
+    assert "written" in statuses() and "failed" not in statuses()
+
+
 def test_a_comment_rewritten_many_times_counts_once(spark, scratch):
     from chatterlens.schemas import SCORED_LOG_SCHEMA
     from chatterlens.streaming import running as RT

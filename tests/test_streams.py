@@ -38,7 +38,7 @@ def test_horizon_dedup_keeps_ids_unique_per_horizon(spark, sf_small):
     out = P.dedup_comment_stream_with_horizon(spark, sf_small)
     ids = [r.comment_id for r in out.select("comment_id").collect()]
     everything = {r.comment_id for r in C.read_youtube_threads(spark, sf_small).select("comment_id").collect()}
-    assert set(ids) <= everything
+    assert set(ids) == everything
     assert len(ids) == len(set(ids))
 
 
