@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.times import utc_hour, utc_instant
 from chatterlens.operators.analysis import score_or_zero
+from chatterlens.operators.hot_keys import spread_join
 from chatterlens.operators.ranking import count_order, mean_order, rank_all, top_k
 
 
@@ -159,9 +160,9 @@ def frequent_authors(df: DataFrame, min_messages: int = 3) -> DataFrame:
 
 
 def keep_frequent_authors(df: DataFrame, min_messages: int = 3) -> DataFrame:
-    """Comments of authors with at least ``min_messages`` comments (semi-join)."""
+    """Comments (with their ``id``) of authors with at least ``min_messages`` comments."""
     authors = frequent_authors(df, min_messages).select("author")
-    return df.join(authors, "author", "left_semi").select(*df.columns)
+    return spread_join(df, authors, "author", "id", "left_semi").select(*df.columns)
 
 
 def top_toxic_posts(df: DataFrame, k: int = 15) -> DataFrame:

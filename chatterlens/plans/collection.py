@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatterlens.functions.times import utc_instant
 from chatterlens.operators import ingest as I
 from chatterlens.operators.decode import WIRE_FIELDS, decode_messages
+from chatterlens.operators.hot_keys import spread_join
 from chatterlens.session import new_work_dir, run_id
 from chatterlens.sources.messages import to_messages, write_messages
 from chatterlens.sources.tables import path_exists, read_table
@@ -18,9 +19,6 @@ from chatterlens.sources.tables import path_exists, read_table
 # bundled incremental-collection job; pass ``cutoff`` to choose another.
 DEFAULT_SEEN_CUTOFF = "2026-03-16 00:00:00"
 
-REDDIT_TOPIC = "raw_reddit_comments"
-YOUTUBE_TOPIC = "raw_youtube_comments"
-
 
 def read_youtube_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.flatten_threads(read_table(spark, tables_dir, "youtube_threads"))
@@ -42,11 +40,18 @@ def drop_seen(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_SEEN_C
     return I.drop_seen(comments.where(F.col("polled_at") >= at), seen)
 
 
-def _read_back(spark: SparkSession, outbox: str, topic: str) -> DataFrame:
-    messages = spark.read.parquet(outbox).where(F.col("topic") == topic)
-    decoded = decode_messages(messages.select("topic", F.lit(0).alias("partition"),
-                                              F.lit(0).cast("long").alias("offset"), "value"))
-    return decoded.select(*WIRE_FIELDS)
+def _publish(spark: SparkSession, records: DataFrame, outbox: str | None) -> DataFrame:
+    """Publishes ``records`` in a folder of this run's own under ``outbox``
+    (default: the shared folder) and returns the messages as read back."""
+    target = f"{outbox}/run={run_id()}" if outbox else new_work_dir(spark, "outbox")
+    write_messages(to_messages(records), target)
+    return spark.read.schema("value binary, topic string").parquet(target).select("topic", "value")
+
+
+def _decoded(messages: DataFrame) -> DataFrame:
+    numbered = messages.select("topic", F.lit(0).alias("partition"),
+                               F.lit(0).cast("long").alias("offset"), "value")
+    return decode_messages(numbered).select(*WIRE_FIELDS)
 
 
 def reddit_records(spark: SparkSession, tables_dir: str, communities: Sequence[str] | None = None,
@@ -59,64 +64,80 @@ def collect_reddit_comments(spark: SparkSession, tables_dir: str, communities: S
                             since: str | None = None, outbox: str | None = None) -> DataFrame:
     """Harmonized Reddit records, published to ``raw_reddit_comments``.
 
-    The messages are appended under ``outbox`` (default: a new folder under
-    the shared folder) and the records are returned as read back from them.
+    The messages land in a new folder under ``outbox`` (default: the shared
+    folder) and this run's records are returned as read back from them.
     """
-    target = outbox or new_work_dir(spark, "outbox")
-    write_messages(to_messages(reddit_records(spark, tables_dir, communities, since)), target)
-    return _read_back(spark, target, REDDIT_TOPIC)
+    return _decoded(_publish(spark, reddit_records(spark, tables_dir, communities, since), outbox))
 
 
-def youtube_records(spark: SparkSession, tables_dir: str, top_videos: int = 3, top_comments: int = 5,
-                    queries: Sequence[str] | None = None, state: str | None = None) -> DataFrame:
-    """First-seen YouTube records; rejects go to quarantine tables.
+def _quarantine(spark: SparkSession, rejected: DataFrame, folder: str, key: list[str]) -> None:
+    """Adds rejected rows to a quarantine table, without those it already has."""
+    if path_exists(spark, folder):
+        rejected = rejected.join(spark.read.parquet(folder).select(*key), key, "left_anti")
+    rejected.write.mode("append").parquet(folder)
 
-    ``state`` keeps the ids emitted by earlier runs (``<state>/emitted``) and
-    the quarantine tables; ids emitted before are not emitted again. The
-    newest comments of each kept fetch are ranked inside each fetch's row
-    (no shuffle), written once per run (under ``<state>/runs/<id>``) and
-    read back for both the time quarantine and the records.
+
+def youtube_records(spark: SparkSession, tables_dir: str, state: str, top_videos: int = 3,
+                    top_comments: int = 5, queries: Sequence[str] | None = None) -> DataFrame:
+    """YouTube records not emitted before; rejects go to quarantine tables.
+
+    ``state`` keeps the quarantine tables and the ids that ``remember_emitted``
+    recorded in earlier runs. The newest comments of each kept fetch are
+    ranked inside each fetch's row (no shuffle), written once per run (under
+    ``<state>/runs/<id>``) and read back for both the time quarantine and the
+    records.
     """
-    state = state or new_work_dir(spark, "youtube-collector")
     run = f"{state}/runs/{run_id()}"
     threads = read_table(spark, tables_dir, "youtube_threads")
-    I.reject_failed_fetches(threads).write.mode("append").parquet(f"{state}/quarantine/fetches")
+    _quarantine(spark, I.reject_failed_fetches(threads), f"{state}/quarantine/fetches", ["fetch_id"])
 
     videos = I.kept_videos(read_table(spark, tables_dir, "youtube_searches"), top_videos, queries)
     newest = I.newest_per_fetch(threads.where(F.col("error").isNull()), top_comments)
-    newest.join(videos.select("video_id"), "video_id", "left_semi") \
+    spread_join(newest, videos.select("video_id"), "video_id", "comment_id", "left_semi") \
         .write.mode("errorifexists").parquet(f"{run}/newest")
     newest = spark.read.parquet(f"{run}/newest")
-    I.reject_bad_times(newest).write.mode("append").parquet(f"{state}/quarantine/times")
+    _quarantine(spark, I.reject_bad_times(newest), f"{state}/quarantine/times", ["fetch_id", "position"])
 
     if path_exists(spark, f"{state}/emitted"):
         emitted = spark.read.parquet(f"{state}/emitted")
     else:
         emitted = spark.createDataFrame([], "comment_id string")
-    fresh = I.drop_seen(newest, emitted)
-    records = I.harmonize_youtube(fresh.join(videos, "video_id", "inner"))
+    fresh = I.drop_seen(I.keep_good_times(newest), emitted)
+    records = I.harmonize_youtube(spread_join(fresh, videos, "video_id", "comment_id"))
     records.write.mode("errorifexists").parquet(f"{run}/records")
-    out = spark.read.parquet(f"{run}/records")
-    out.select(F.col("id").alias("comment_id")).write.mode("append").parquet(f"{state}/emitted")
-    return out
+    return spark.read.parquet(f"{run}/records")
+
+
+def remember_emitted(records: DataFrame, state: str) -> None:
+    """Records the ids of published YouTube records, so that no later run
+    emits them again. Call it after publishing: a run that fails before this
+    point delivers its records again rather than never."""
+    (records.where(F.col("source") == "youtube").select(F.col("id").alias("comment_id"))
+     .write.mode("append").parquet(f"{state}/emitted"))
 
 
 def collect_youtube_comments(spark: SparkSession, tables_dir: str, top_videos: int = 3,
                              top_comments: int = 5, queries: Sequence[str] | None = None,
                              state: str | None = None, outbox: str | None = None) -> DataFrame:
-    """Harmonized, first-seen YouTube records, published to ``raw_youtube_comments``."""
-    target = outbox or new_work_dir(spark, "outbox")
-    records = youtube_records(spark, tables_dir, top_videos, top_comments, queries, state)
-    write_messages(to_messages(records), target)
-    return _read_back(spark, target, YOUTUBE_TOPIC)
+    """Harmonized, first-seen YouTube records, published to ``raw_youtube_comments``.
 
+    Pass the same ``state`` folder to every run to emit each comment once.
+    """
+    state = state or new_work_dir(spark, "youtube-collector")
+    records = youtube_records(spark, tables_dir, state, top_videos, top_comments, queries)
+    messages = _publish(spark, records, outbox)
+    remember_emitted(records, state)
+    return _decoded(messages)
 
-def publish_comment_messages(spark: SparkSession, tables_dir: str, outbox: str | None = None) -> DataFrame:
+
+def publish_comment_messages(spark: SparkSession, tables_dir: str, outbox: str | None = None,
+                             state: str | None = None) -> DataFrame:
     """Both platforms' records as messages, one topic per platform."""
-    target = outbox or new_work_dir(spark, "outbox")
-    records = reddit_records(spark, tables_dir).unionByName(youtube_records(spark, tables_dir))
-    write_messages(to_messages(records), target)
-    return spark.read.parquet(target).select("topic", "value")
+    state = state or new_work_dir(spark, "youtube-collector")
+    youtube = youtube_records(spark, tables_dir, state)
+    messages = _publish(spark, reddit_records(spark, tables_dir).unionByName(youtube), outbox)
+    remember_emitted(youtube, state)
+    return messages
 
 
 # --- The same results in DuckDB SQL over the landed tables -------------------

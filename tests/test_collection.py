@@ -41,7 +41,29 @@ def test_published_messages_parse_back_to_the_records(spark, sf_mid):
     assert sorted(got) == want
 
 
-def test_second_collection_run_emits_nothing_new(spark, sf_small, scratch):
-    first = P.youtube_records(spark, sf_small, state=scratch).count()
-    again = P.youtube_records(spark, sf_small, state=scratch).count()
+def test_second_collection_run_emits_and_quarantines_nothing_new(spark, sf_small, scratch):
+    def run():
+        records = P.collect_youtube_comments(spark, sf_small, state=scratch).count()
+        return records, [spark.read.parquet(f"{scratch}/quarantine/{t}").count() for t in ("fetches", "times")]
+
+    first, rejected = run()
+    again, rejected_after = run()
     assert first > 0 and again == 0
+    assert rejected == rejected_after
+
+
+def test_retry_after_a_failed_publish_delivers_every_record(spark, sf_small, scratch, monkeypatch):
+    def broken(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(P, "write_messages", broken)
+        with pytest.raises(OSError):
+            P.collect_youtube_comments(spark, sf_small, state=scratch)
+    assert_same(P.collect_youtube_comments(spark, sf_small, state=scratch), sf_small, P.YOUTUBE_RECORDS_SQL)
+
+
+def test_a_kept_outbox_returns_only_the_rows_of_each_run(spark, sf_small, scratch):
+    for _ in range(2):
+        records = P.collect_reddit_comments(spark, sf_small, outbox=scratch)
+        assert_same(records, sf_small, P.COLLECT_REDDIT_COMMENTS_SQL)
