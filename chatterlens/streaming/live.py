@@ -1,6 +1,6 @@
 """Live reports read from the running totals instead of the comments.
 
-Each takes a totals snapshot (one row per group with ``n`` comments and
+Each takes a totals table (one row per group with ``n`` comments and
 ``score_sum``) and returns the same rows as the batch report over the
 current comments with no source filter.
 """

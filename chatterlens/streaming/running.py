@@ -14,24 +14,20 @@ with Spark's own stateful operators, all in the JVM:
   side needs deduplicating: copies on the replacing side match the same
   version, which the semi-join still emits once.
 
-A rewrite is expected within ``horizon`` (default ten years) of the version
-it replaces; the watermark on written_at with that delay lets the state
-store drop versions older than the horizon, which keeps the state bounded.
-The write log arrives in written_at order, so the watermark drops nothing
-else. Use the RocksDB state store provider for large states.
-
-``TotalsWriter`` then folds each batch's deltas into per-group totals:
-totals after batch n = totals after batch n-1 + the batch's deltas, grouped.
-Each snapshot lands in ``<work>/<table>/batch_id=<n>``, is computed only from
-the previous snapshot and the batch, and replaces its own folder, so a
-replayed batch yields the same snapshot. A batch without deltas (such as the
-one that only advances the watermark) writes nothing; readers take the
-latest snapshot. A batch costs the size of the totals (one row per group),
-never a rescan of the history.
+State holds the key and time of every version and the few grouping fields of
+the added side, never a text, and nothing expires: a rewrite of any age is
+taken back. Use the RocksDB state store provider for large states.
+
+``TotalsWriter`` groups each batch's deltas and writes only the groups that
+the batch changed, to ``<work>/<table>/batch_id=<n>``. Sums can be added in any
+order, so the totals are the sum of all changes per group; a replayed batch
+replaces its own folder and changes nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatterlens.functions.times import utc_hour
 from chatterlens.operators.analysis import map_value
-from chatterlens.sources.tables import child_names
+from chatterlens.sources.tables import path_exists
 
 VERSION_KEY = ["source", "_id", "written_at"]
 DELTA_COLUMNS = ["source", "_id", "sign", "hour", "post_title", "author", "score"]
@@ -69,83 +65,69 @@ def version_rows(scored_log: DataFrame) -> DataFrame:
     )
 
 
-# How long after a version a rewrite of it may still arrive.
-REWRITE_HORIZON = "3650 days"
+# A streaming semi-join must state how long a match may take. This is longer
+# than any log reaches back, so no version ever leaves the state unmatched.
+ANY_AGE = "100000 days"
 
 
-def version_deltas(scored_log: DataFrame, horizon: str = REWRITE_HORIZON) -> DataFrame:
+def version_deltas(scored_log: DataFrame) -> DataFrame:
     """+1 for every version of a comment, -1 when a later version replaces it."""
-    rows = version_rows(scored_log).withWatermark("written_at", horizon)
+    rows = version_rows(scored_log).withWatermark("written_at", ANY_AGE)
     versions = rows.dropDuplicates(VERSION_KEY)
     later = rows.select(F.col("source").alias("_l_source"), F.col("_id").alias("_l_id"),
-                            F.col("written_at").alias("_l_written_at"))
+                        F.col("written_at").alias("_l_written_at"))
     replaced = versions.join(
         later,
         (F.col("source") == F.col("_l_source")) & (F.col("_id") == F.col("_l_id"))
         & (F.col("_l_written_at") > F.col("written_at"))
-        & (F.col("_l_written_at") <= F.col("written_at") + F.expr(f"INTERVAL {horizon}")),
+        & (F.col("_l_written_at") <= F.col("written_at") + F.expr(f"INTERVAL {ANY_AGE}")),
         "left_semi")
     retracted = replaced.withColumn("sign", F.lit(-1))
     added = versions.withColumn("sign", F.lit(1))
     return added.unionByName(retracted).select(*DELTA_COLUMNS)
 
 
+def _summed(rows: DataFrame, table: str) -> DataFrame:
+    return rows.groupBy(*TOTALS[table]).agg(F.sum("n").cast("long").alias("n"),
+                                            F.sum("score_sum").alias("score_sum"))
+
+
 class TotalsWriter:
-    """``foreachBatch`` function folding deltas into the totals snapshots."""
+    """``foreachBatch`` function writing each batch's changes to the totals."""
 
-    def __init__(self, work: str):
+    def __init__(self, work: str, tables: Sequence[str]):
         self.work = work
-
-    def _previous(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
-        """The snapshot of the latest batch before ``batch_id``, if any."""
-        done = [b for b in snapshot_batches(spark, f"{self.work}/{table}") if b < batch_id]
-        if not done:
-            return None
-        return spark.read.parquet(f"{self.work}/{table}/batch_id={max(done)}")
+        self.tables = list(tables)
 
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        deltas = deltas.persist()
+        changes = deltas.withColumn("n", F.col("sign")) \
+            .withColumn("score_sum", F.col("sign") * F.col("score")).persist()
         try:
-            if deltas.isEmpty():
-                return
-            for table, keys in TOTALS.items():
-                change = (deltas.groupBy(*keys)
-                          .agg(F.sum("sign").cast("long").alias("n"),
-                               F.sum(F.col("sign") * F.col("score")).alias("score_sum")))
-                previous = self._previous(spark, table, batch_id)
-                merged = change if previous is None else previous.unionByName(change)
-                totals = (merged.groupBy(*keys)
-                          .agg(F.sum("n").cast("long").alias("n"), F.sum("score_sum").alias("score_sum"))
-                          .where(F.col("n") != 0))
-                totals.write.mode("overwrite").parquet(f"{self.work}/{table}/batch_id={batch_id}")
+            for table in self.tables:
+                _summed(changes, table).write.mode("overwrite").parquet(
+                    f"{self.work}/{table}/batch_id={batch_id}")
         finally:
-            deltas.unpersist()
+            changes.unpersist()
 
 
-def start_running_totals(scored_log: DataFrame, work: str, checkpoint: str,
-                         trigger: dict | None = None, horizon: str = REWRITE_HORIZON) -> StreamingQuery:
-    return (version_deltas(scored_log, horizon).writeStream.outputMode("append")
-            .foreachBatch(TotalsWriter(work))
+def start_running_totals(scored_log: DataFrame, work: str, checkpoint: str, trigger: dict | None = None,
+                         tables: Sequence[str] = tuple(TOTALS)) -> StreamingQuery:
+    """Keeps the named totals tables under ``work`` current."""
+    return (version_deltas(scored_log).writeStream.outputMode("append")
+            .foreachBatch(TotalsWriter(work, tables))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "10 seconds"}))
             .start())
 
 
-def snapshot_batches(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids that have a snapshot folder under ``folder``."""
-    return [int(name.split("=", 1)[1]) for name in child_names(spark, folder)
-            if name.startswith("batch_id=")]
-
-
 def totals_schema(table: str) -> T.StructType:
     keys = [T.StructField(k, KEY_TYPES[k]) for k in TOTALS[table]]
     return T.StructType(keys + VALUE_FIELDS)
 
 
 def read_totals(spark: SparkSession, work: str, table: str) -> DataFrame:
-    """The latest snapshot of a totals table; empty before any comment."""
-    batches = snapshot_batches(spark, f"{work}/{table}")
-    if not batches:
+    """The current totals of a table; empty before any comment."""
+    folder = f"{work}/{table}"
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], totals_schema(table))
-    return spark.read.parquet(f"{work}/{table}/batch_id={max(batches)}")
+    return _summed(spark.read.schema(totals_schema(table)).parquet(folder), table).where(F.col("n") != 0)

@@ -1,10 +1,8 @@
 """Distinct authors kept current on a stream with a mergeable HLL sketch.
 
-Each micro-batch builds the sketch of its authors and unions it with the
-previous snapshot (``hll_union``); the snapshot lands in
-``<work>/authors_sketch/batch_id=<n>``, computed only from the previous
-snapshot and the batch, so a replayed batch writes the same snapshot. The
-state is one sketch of a few kilobytes, whatever the history.
+Each micro-batch writes one sketch of its own authors, a few kilobytes, to
+``<work>/authors_sketch/batch_id=<n>``; a replayed batch replaces its sketch.
+Readers union the sketches, which equals one sketch of all authors.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatterlens.streaming.running import snapshot_batches
+from chatterlens.sources.tables import path_exists
 
 LG_CONFIG_K = 14
 
@@ -24,12 +22,7 @@ class SketchWriter:
         self.lg_config_k = lg_config_k
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         sketch = batch.agg(F.hll_sketch_agg(F.col("author"), F.lit(self.lg_config_k)).alias("sketch"))
-        done = [b for b in snapshot_batches(spark, self.folder) if b < batch_id]
-        if done:
-            previous = spark.read.parquet(f"{self.folder}/batch_id={max(done)}")
-            sketch = previous.unionByName(sketch).agg(F.hll_union_agg("sketch").alias("sketch"))
         sketch.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
 
 
@@ -43,11 +36,10 @@ def start_author_sketch(scored_log: DataFrame, work: str, checkpoint: str,
 
 
 def read_author_estimate(spark: SparkSession, work: str) -> DataFrame:
-    """Estimated distinct non-null authors from the latest sketch."""
+    """Estimated distinct non-null authors over all batches."""
     folder = f"{work}/authors_sketch"
-    batches = snapshot_batches(spark, folder)
-    if not batches:
+    if not path_exists(spark, folder):
         return spark.createDataFrame([(0,)], "unique_authors long")
-    sketch = spark.read.parquet(f"{folder}/batch_id={max(batches)}")
-    return sketch.select(F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("long")
-                         .alias("unique_authors"))
+    sketches = spark.read.parquet(folder)
+    return sketches.agg(F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.lit(0)).cast("long")
+                        .alias("unique_authors"))

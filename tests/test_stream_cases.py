@@ -153,10 +153,11 @@ def test_a_comment_rewritten_many_times_counts_once(spark, scratch):
     from chatterlens.schemas import SCORED_LOG_SCHEMA
     from chatterlens.streaming import running as RT
 
-    # One made-up comment re-scored 40 times over four files, plus a replayed copy.
+    # One made-up comment re-scored 40 times over four files, plus a replayed
+    # copy; the first version is over ten years older than the others.
     base = dt.datetime(2024, 1, 1)
     rows = [("k", "reddit", "t", base, "ana", {"post_title": f"T{i % 3}"}, i / 40.0, i,
-             base + dt.timedelta(minutes=i)) for i in range(40)]
+             base + dt.timedelta(minutes=i, days=0 if i else -4000)) for i in range(40)]
     rows.append(rows[-1])
     src = f"{scratch}/log"
     for part in range(4):

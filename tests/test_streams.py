@@ -72,17 +72,18 @@ def _split_by(df, column, pieces, folder):
 
 def test_running_totals_across_many_batches(spark, sf_mid, scratch):
     from chatterlens.sources.tables import read_table
-    from chatterlens.streaming import running as RT
 
     tables = f"{scratch}/tables"
     log = read_table(spark, sf_mid, "scored_comments")
     # A rewrite whose earlier version landed several batches before it.
     _split_by(log, "written_at", 5, f"{tables}/scored_comments.parquet")
-    work = P.run_running_totals(spark, tables, max_files_per_trigger=1)
-    post = RT.read_totals(spark, work, "post_totals").select("source", "post_title", "n", "score_sum")
+    work = f"{scratch}/work"
+    post = P.running_totals(spark, tables, "post_totals", work, max_files_per_trigger=1)
     assert_same(post, sf_mid, P.RUNNING_POST_TOTALS_SQL)
-    batches = spark.read.parquet(f"{work}/post_totals").select("batch_id").distinct().count()
-    assert batches >= 5
+    changes = spark.read.parquet(f"{work}/post_totals")
+    assert changes.select("batch_id").distinct().count() >= 5
+    # Each batch stores the groups it changed, not all groups again.
+    assert changes.where("batch_id = 4").count() < post.count()
 
 
 def test_author_sketch_unions_across_batches(spark, sf_mid, scratch):
