@@ -4,21 +4,19 @@ A scorer adds a ``toxicity_score`` column (FLOAT in [0, 1], never null, equal
 for equal texts) to a DataFrame holding a text column. Three are provided:
 
 * ``LexiconScorer``: hits / (hits + 1) over a word list, in JVM expressions.
-* ``LinearTextModelScorer``: a trained bag-of-words logistic model, applied in
-  a vectorized iterator pandas UDF that loads the model once per Python
-  worker.
+* ``LinearTextModelScorer``: a trained bag-of-words logistic model, applied by
+  MLlib in the JVM.
 * ``PythonModelScorer``: any caller-supplied classifier returning
   (label, score) pairs, applied in batches and mapped by ``label_to_score``.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,66 +75,41 @@ class LexiconScorer:
         return df.withColumn(out, self.score_column(F.col(text)))
 
 
-def model_tokens(text: Column, max_tokens: int = 512) -> Column:
-    """Words a bag-of-words model reads: the first ``max_tokens`` lexicon tokens."""
-    return F.slice(F.filter(lexicon_tokens(text), lambda w: w != F.lit("")), 1, max_tokens)
+TOKENS = "_tokens"
 
 
-# Models already built by this Python worker, by key. Python workers are
-# reused across tasks, so each worker builds a model once.
-_LOADED: dict[str, object] = {}
+def model_tokens(text: Column, max_tokens: int | None = None) -> Column:
+    """Words a bag-of-words model reads: the first ``max_tokens`` lexicon
+    tokens, or all of them. Null text has none."""
+    words = F.filter(lexicon_tokens(text), lambda w: w != F.lit(""))
+    if max_tokens is not None:
+        words = F.slice(words, 1, max_tokens)
+    return F.coalesce(words, F.array().cast("array<string>"))
 
 
 class LinearTextModelScorer:
-    """A logistic model over binary word features, saved as JSON.
-
-    The model folder (any Hadoop file system path) holds one JSON text with
-    ``intercept`` and ``weights`` (word -> weight); its size is bounded by the
-    vocabulary cap used in training. It is read once on the driver and sent
-    to the executors as a broadcast variable, which each Python worker turns
-    into a weight index once and reuses for every batch. Tokens are computed
-    in the JVM; the UDF scores a whole Arrow batch with vectorized pandas
-    operations (explode, distinct words per text, weight lookup, sum per
-    text, sigmoid), never a Python loop per text.
+    """The trained word model (``operators/training.py``), applied by MLlib.
+
+    The model folder is read once, when the scorer first scores; no Python
+    runs per row.
     """
 
     def __init__(self, model_dir: str, max_tokens: int = 512):
         self.model_dir = model_dir.rstrip("/")
         self.max_tokens = max_tokens
+        self._model: PipelineModel | None = None
 
     def score(self, df: DataFrame, text: str = "text_content", out: str = "toxicity_score") -> DataFrame:
-        spark = df.sparkSession
-        ship_package(spark)
-        payload = "".join(r.value for r in spark.read.text(self.model_dir).collect())
-        raw = json.loads(payload)
-        model = spark.sparkContext.broadcast((dict(raw["weights"]), float(raw["intercept"])))
-        key = f"linear-{uuid.uuid4().hex}"
-
-        @F.pandas_udf(T.FloatType())
-        def predict(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            if key not in _LOADED:
-                weights, intercept = model.value
-                _LOADED[key] = (pd.Series(weights, dtype="float64"), intercept)
-            weights, intercept = _LOADED[key]
-            for tokens in batches:
-                yield linear_scores(tokens.reset_index(drop=True), weights, intercept)
-
-        return df.withColumn(out, predict(model_tokens(F.col(text), self.max_tokens)))
-
-
-def linear_scores(tokens: pd.Series, weights: pd.Series, intercept: float) -> pd.Series:
-    """Sigmoid of intercept + the weights of each text's distinct words.
-
-    ``tokens`` holds one word list per text (null or empty: no words); a word
-    without a weight adds nothing. The words of a text are summed in their
-    order of first appearance, so a text gets the same score in any batch.
-    """
-    flat = tokens.explode().dropna()
-    pairs = pd.DataFrame({"row": flat.index.to_numpy(), "word": flat.to_numpy()}).drop_duplicates()
-    contributions = pairs["word"].map(weights).fillna(0.0)
-    sums = contributions.groupby(pairs["row"].to_numpy()).sum().reindex(range(len(tokens)), fill_value=0.0)
-    z = np.clip(sums.to_numpy() + intercept, -700.0, 700.0)
-    return pd.Series(1.0 / (1.0 + np.exp(-z)), dtype="float32")
+        if self._model is None:
+            self._model = PipelineModel.load(self.model_dir)
+        scored = self._model.transform(df.withColumn(TOKENS, model_tokens(F.col(text), self.max_tokens)))
+        toxic = vector_to_array("_probability")[1].cast("float")
+        return scored.withColumn(out, toxic).drop(TOKENS, "_features", "_raw", "_probability", "_prediction")
+
+
+# Classifiers already built by this Python worker, by name. Python workers are
+# reused across tasks, so each worker builds a classifier once.
+_LOADED: dict[str, object] = {}
 
 
 class PythonModelScorer:

@@ -1,25 +1,24 @@
 """Training the bag-of-words toxicity model with MLlib.
 
-The model is a logistic regression over binary word features (the lexicon
-tokens of a text, first 512 words). Training is distributed MLlib; the fitted
-vocabulary and coefficients are exported as a small JSON text that
-``LinearTextModelScorer`` applies. Rows are held out by a hash of the text, so
-equal texts always fall on the same side of the split.
+The model is a logistic regression over binary word features. Words (the
+lexicon tokens of the whole text) are hashed into a vector of fixed width, so
+every word counts, however rare, and the model has the same size for any
+vocabulary. Rows are held out by a hash of the text, so equal texts always
+fall on the same side of the split.
 """
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.scoring import model_tokens
+from chatterlens.operators.scoring import TOKENS, model_tokens
+
+HASH_WIDTH = 1 << 18
 
 
 def is_held_out(text: Column, folds: int = 5) -> Column:
@@ -27,35 +26,16 @@ def is_held_out(text: Column, folds: int = 5) -> Column:
     return F.pmod(F.xxhash64(text), F.lit(folds)) == F.lit(0)
 
 
-def fit_linear_text_model(train: DataFrame, text: str = "text", label: str = "toxic",
-                          max_tokens: int = 512, reg_param: float = 0.01,
-                          elastic_net: float = 0.0, min_df: float = 2.0,
-                          vocab_size: int = 1 << 18):
-    """Fits the pipeline; returns (pipeline model, weights by word, intercept).
-
-    The vocabulary keeps at most ``vocab_size`` words, which bounds the size
-    of the exported model the scorer broadcasts.
-    """
-    data = train.select(model_tokens(F.col(text), max_tokens).alias("tokens"),
-                        F.col(label).cast("double").alias("label"))
-    pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", binary=True, minDF=min_df,
-                        vocabSize=vocab_size),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                           elasticNetParam=elastic_net, maxIter=100),
-    ])
-    model = pipeline.fit(data)
-    vocab = model.stages[0].vocabulary
-    lr = model.stages[1]
-    coefficients = lr.coefficients.toArray()
-    weights = {w: float(c) for w, c in zip(vocab, coefficients) if c != 0.0}
-    return model, weights, float(lr.intercept)
-
-
-def save_linear_text_model(spark, weights: dict[str, float], intercept: float, model_dir: str) -> None:
-    """Writes the exported model as one JSON text into ``model_dir``."""
-    payload = json.dumps({"intercept": intercept, "weights": weights}, ensure_ascii=False)
-    spark.createDataFrame([(payload,)], "value string").coalesce(1).write.mode("errorifexists").text(model_dir)
+def fit_text_model(train: DataFrame, text: str = "text", label: str = "toxic",
+                   reg_param: float = 0.01) -> PipelineModel:
+    """Fits the model on whole texts; ``LinearTextModelScorer`` applies it."""
+    data = train.select(model_tokens(F.col(text)).alias(TOKENS), F.col(label).cast("double").alias("label"))
+    return Pipeline(stages=[
+        HashingTF(inputCol=TOKENS, outputCol="_features", binary=True, numFeatures=HASH_WIDTH),
+        LogisticRegression(featuresCol="_features", labelCol="label", regParam=reg_param, maxIter=100,
+                           rawPredictionCol="_raw", probabilityCol="_probability",
+                           predictionCol="_prediction"),
+    ]).fit(data)
 
 
 def roc_auc(scored: DataFrame, label: str = "toxic", score: str = "toxicity_score") -> float:
@@ -63,9 +43,3 @@ def roc_auc(scored: DataFrame, label: str = "toxic", score: str = "toxicity_scor
                                               metricName="areaUnderROC")
     return evaluator.evaluate(scored.select(F.col(score).cast("double").alias("_s"),
                                             F.col(label).cast("double").alias("_l")))
-
-
-def probability_of_toxic(model, df: DataFrame, text: str = "text", max_tokens: int = 512) -> Column:
-    """MLlib's own probability for class 1 (for checking the exported model)."""
-    out = model.transform(df.withColumn("tokens", model_tokens(F.col(text), max_tokens)))
-    return out.withColumn("p", vector_to_array("probability")[1])

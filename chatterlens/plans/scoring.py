@@ -3,7 +3,7 @@ score comments and fill the scored store, plus the scorer's own jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +12,8 @@ from chatterlens.operators import decode as D
 from chatterlens.operators import reports as R
 from chatterlens.operators.analysis import map_value
 from chatterlens.operators.scoring import (DEFAULT_LEXICON, LexiconScorer, LinearTextModelScorer,
-                                           lexicon_score, truncate_for_model)
-from chatterlens.operators.training import (fit_linear_text_model, is_held_out, roc_auc,
-                                            save_linear_text_model)
+                                           PythonModelScorer, lexicon_score, truncate_for_model)
+from chatterlens.operators.training import fit_text_model, is_held_out, roc_auc
 from chatterlens.functions.text import WHITESPACE_CLASS, WHITESPACE_RUN
 from chatterlens.session import new_work_dir, run_id
 from chatterlens.sources import store as S
@@ -99,8 +98,7 @@ def train_toxicity_scorer(spark: SparkSession, tables_dir: str, model_dir: str |
     target = model_dir or new_work_dir(spark, "toxicity-model")
     labeled = read_table(spark, tables_dir, "labeled_comments").where(F.col("text").isNotNull())
     split = labeled.withColumn("_held_out", is_held_out(F.col("text"), folds))
-    _, weights, intercept = fit_linear_text_model(split.where(~F.col("_held_out")))
-    save_linear_text_model(spark, weights, intercept, f"{target}/model")
+    fit_text_model(split.where(~F.col("_held_out"))).save(f"{target}/model")
     held_out = split.where(F.col("_held_out")).select("comment_id", "toxic", "text")
     scored = (LinearTextModelScorer(f"{target}/model").score(held_out, "text")
               .select("comment_id", "toxic", F.col("toxicity_score").cast("double")))
@@ -112,17 +110,23 @@ def train_toxicity_scorer(spark: SparkSession, tables_dir: str, model_dir: str |
 
 
 def score_toxicity(spark: SparkSession, tables_dir: str, model_dir: str | None = None,
-                   max_tokens: int = 512) -> DataFrame:
-    """Scores every labeled comment with the trained model.
-
-    Without ``model_dir`` the model is first trained by
-    ``train_toxicity_scorer``. Rows without text are not scored.
+                   max_tokens: int = 512, classifier: Callable[[], Callable] | None = None,
+                   batch_size: int = 16) -> DataFrame:
+    """Scores every labeled comment with the trained model or a caller's own.
+
+    ``classifier`` builds a Python text classifier (see ``PythonModelScorer``)
+    that is given ``batch_size`` texts at a time. Without it the model of
+    ``model_dir`` is used, or one that ``train_toxicity_scorer`` trains first.
+    Rows without text are not scored.
     """
-    if model_dir is None:
-        model_dir = new_work_dir(spark, "toxicity-model")
-        train_toxicity_scorer(spark, tables_dir, model_dir)
+    if classifier is not None:
+        scorer = PythonModelScorer(classifier, f"classifier-{run_id()}", batch_size, max_tokens)
+    else:
+        if model_dir is None:
+            model_dir = new_work_dir(spark, "toxicity-model")
+            train_toxicity_scorer(spark, tables_dir, model_dir)
+        scorer = LinearTextModelScorer(f"{model_dir}/model", max_tokens)
     labeled = read_table(spark, tables_dir, "labeled_comments").where(F.col("text").isNotNull())
-    scorer = LinearTextModelScorer(f"{model_dir}/model", max_tokens)
     return scorer.score(labeled.select("comment_id", "text"), "text").select("comment_id", "toxicity_score")
 
 

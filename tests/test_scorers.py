@@ -2,13 +2,9 @@
 
 import os
 
-import math
-
-import pandas as pd
-
-from chatterlens.operators.scoring import LinearTextModelScorer, PythonModelScorer, linear_scores
-from chatterlens.operators.training import roc_auc
-from chatterlens.plans import dashboard, reports
+from chatterlens.operators.scoring import LinearTextModelScorer, PythonModelScorer
+from chatterlens.operators.training import fit_text_model, roc_auc
+from chatterlens.plans import dashboard, reports, streams
 from chatterlens.plans import scoring as P
 from chatterlens.sources.tables import read_table
 
@@ -80,14 +76,30 @@ def test_dashboard_refresh_writes_every_report(spark, sf_mid, scratch):
     assert spark.read.parquet(reddit["headline_figures"]).first().total_comments == comments.count()
 
 
-def test_linear_scores_equal_a_text_by_text_sum():
-    weights = {"idiot": 2.0, "spark": -0.5, "trash": 1.25}
-    intercept = -1.0
-    texts = [["idiot", "idiot", "spark"], [], None, ["unknown"], ["trash", "spark", "idiot", "trash"],
-             ["spark"]]
-    got = linear_scores(pd.Series(texts, index=[5, 9, 2, 7, 1, 3]).reset_index(drop=True),
-                        pd.Series(weights), intercept)
-    for words, score in zip(texts, got):
-        z = intercept + sum(weights.get(w, 0.0) for w in set(words or []))
-        assert abs(score - 1.0 / (1.0 + math.exp(-z))) < 1e-6
-    assert len(got) == len(texts) and got.dtype == "float32"
+def test_training_reads_whole_texts_and_rare_words(spark, scratch):
+    # Made-up texts: the only telling word comes after 600 others, and each
+    # label also has a word that occurs once.
+    filler = "word " * 600
+    rows = [(f"{filler}{'vile' if i % 2 else 'kind'} once{i}", i % 2) for i in range(40)]
+    train = spark.createDataFrame(rows, "text string, toxic int")
+    fit_text_model(train).save(f"{scratch}/model")
+    asked = spark.createDataFrame([("vile",), ("kind",), ("once7",), ("once8",), ("",), (None,)], "text string")
+    score = {r.text: r.toxicity_score
+             for r in LinearTextModelScorer(f"{scratch}/model").score(asked, "text").collect()}
+    assert score["vile"] > score["once7"] > score[""] > score["once8"] > score["kind"]
+    assert score[None] == score[""]
+
+
+def _batch_length_classifier():
+    """A made-up classifier whose score tells how many texts it was given."""
+    return lambda texts: [{"label": "toxic", "score": len(texts) / 100} for _ in texts]
+
+
+def test_score_toxicity_takes_a_classifier_and_its_batch_size(spark, sf_small):
+    scored = P.score_toxicity(spark, sf_small, classifier=_batch_length_classifier, batch_size=5)
+    assert round(max(r.toxicity_score for r in scored.collect()), 6) == 0.05
+
+
+def test_the_scoring_stream_takes_a_scorer(spark, sf_small):
+    store = streams.score_comment_stream(spark, sf_small, PythonModelScorer(_batch_length_classifier, "length", 1))
+    assert {round(r.toxicity_score, 6) for r in store.select("toxicity_score").distinct().collect()} == {0.01}
