@@ -59,6 +59,14 @@ def analysis_table(scored_log: DataFrame, columns: Sequence[str] | None = None)
     return current.select(*wanted)
 
 
+def versions_of(scored_log: DataFrame, keys: DataFrame) -> DataFrame:
+    """The log's rows of the comments in ``keys`` (``source``, ``id``), which
+    are broadcast: the caller bounds their number."""
+    wanted = F.broadcast(keys.select(F.col("source").alias("_source"), F.col("id").alias("_key")))
+    same = F.col("source").eqNullSafe(F.col("_source")) & F.col("_id").eqNullSafe(F.col("_key"))
+    return scored_log.join(wanted, same, "left_semi")
+
+
 def select_sources(df: DataFrame, sources: Sequence[str] | None = ()) -> DataFrame:
     """Keep the listed platforms; an empty or missing list keeps every row."""
     if not sources:

@@ -207,14 +207,22 @@ def score_percent(score: Column) -> Column:
     return F.concat(F.format_number(score * F.lit(100.0), 2), F.lit("%"))
 
 
+def _newest_first() -> list[Column]:
+    return [F.col("timestamp").desc_nulls_last(), F.col("source").asc(), F.col("id").asc()]
+
+
+def newest_keys(df: DataFrame, k: int = 50) -> DataFrame:
+    """Source and id of the k newest comments."""
+    return top_k(df.select("source", "id", "timestamp"), _newest_first(), k, rank=None).select("source", "id")
+
+
 def latest_comments(df: DataFrame, k: int = 50) -> DataFrame:
     """The k newest comments (null times last) with the score as a percentage.
 
     Formatting happens after the top-k, on k rows only.
     """
-    order = [F.col("timestamp").desc_nulls_last(), F.col("source").asc(), F.col("id").asc()]
     cols = ["id", "source", "timestamp", "author", "text_content", "post_title", "toxicity_score"]
-    top = top_k(df.select(*cols), order, k)
+    top = top_k(df.select(*cols), _newest_first(), k)
     return top.select("rank", "id", "source", "timestamp", "author", "text_content", "post_title",
                       score_percent(score_or_zero()).alias("score_pct"))
 

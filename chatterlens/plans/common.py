@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from chatterlens.operators.analysis import analysis_table, select_sources
+from chatterlens.operators import reports as R
+from chatterlens.operators.analysis import analysis_table, select_sources, versions_of
 from chatterlens.sources.tables import read_table
 
 # The instant the bundled report jobs look back from. Pass ``as_of`` to choose
@@ -24,3 +26,25 @@ def comments(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None
     cols = None if columns is None else list(dict.fromkeys(["source", *columns]))
     table = analysis_table(read_table(spark, tables_dir, "scored_comments"), cols)
     return select_sources(table, sources)
+
+
+# Most comments of a report's time window whose keys are broadcast.
+MAX_WINDOW_KEYS = 1_000_000
+
+
+def comments_since(spark: SparkSession, tables_dir: str, columns: Sequence[str] | None,
+                   sources: Sequence[str] | None, as_of: str | None, hours: int,
+                   max_keys: int = MAX_WINDOW_KEYS) -> DataFrame:
+    """Analysis rows that may lie in the ``hours`` before ``as_of`` or later.
+
+    A comment inside the window has a version there, so only comments with
+    such a version are resolved, and the rest of the history is scanned but
+    not shuffled. Their keys are counted first: with more than ``max_keys``
+    of them, all comments are resolved instead. The caller still filters by
+    time, as a comment's current version may lie outside the window.
+    """
+    log = select_sources(read_table(spark, tables_dir, "scored_comments"), sources)
+    keys = R.recent_comments(log, as_of, hours).select("source", F.col("_id").alias("id")).distinct()
+    if keys.limit(max_keys + 1).count() <= max_keys:
+        log = versions_of(log, keys)
+    return analysis_table(log, None if columns is None else ["source", *columns])

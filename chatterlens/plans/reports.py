@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from chatterlens.operators import reports as R
-from chatterlens.operators.analysis import analysis_table, current_versions
-from chatterlens.plans.common import REPORT_AS_OF, comments
+from chatterlens.operators.analysis import analysis_table, current_versions, versions_of
+from chatterlens.plans.common import REPORT_AS_OF, comments, comments_since
 from chatterlens.session import new_work_dir
 from chatterlens.sources.tables import child_names, read_table
 
@@ -50,29 +50,30 @@ def distinct_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_comments(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                     as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
-    return R.recent_comments(comments(spark, tables_dir, None, sources), as_of, hours)
+    return R.recent_comments(comments_since(spark, tables_dir, None, sources, as_of, hours), as_of, hours)
 
 
 def hourly_volume(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                   as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
-    return R.hourly_volume(comments(spark, tables_dir, ["timestamp"], sources), as_of, hours)
+    return R.hourly_volume(comments_since(spark, tables_dir, ["timestamp"], sources, as_of, hours), as_of, hours)
 
 
 def hourly_toxicity(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                     as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
-    return R.hourly_toxicity(comments(spark, tables_dir, ["timestamp", "toxicity_score"], sources),
-                             as_of, hours)
+    columns = ["timestamp", "toxicity_score"]
+    return R.hourly_toxicity(comments_since(spark, tables_dir, columns, sources, as_of, hours), as_of, hours)
 
 
 def post_toxicity_trend(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                         as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
-    return R.post_toxicity_trend(
-        comments(spark, tables_dir, ["post_title", "timestamp", "toxicity_score"], sources), as_of, hours)
+    columns = ["post_title", "timestamp", "toxicity_score"]
+    return R.post_toxicity_trend(comments_since(spark, tables_dir, columns, sources, as_of, hours), as_of, hours)
 
 
 def rising_posts(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                  as_of: str | None = REPORT_AS_OF, hours: int = 48) -> DataFrame:
-    return R.rising_posts(comments(spark, tables_dir, ["post_title", "timestamp"], sources), as_of, hours)
+    columns = ["post_title", "timestamp"]
+    return R.rising_posts(comments_since(spark, tables_dir, columns, sources, as_of, hours), as_of, hours)
 
 
 def post_toxicity(spark: SparkSession, tables_dir: str, sources: Sequence[str] = ()) -> DataFrame:
@@ -180,7 +181,11 @@ def top_post_share(spark: SparkSession, tables_dir: str, sources: Sequence[str]
 
 def latest_comments(spark: SparkSession, tables_dir: str, sources: Sequence[str] = (),
                     k: int = 50) -> DataFrame:
-    return R.latest_comments(comments(spark, tables_dir, None, sources), k)
+    """The k newest comments. They are found without their texts, which are
+    then read for these k comments alone."""
+    newest = R.newest_keys(comments(spark, tables_dir, ["id", "timestamp"], sources), k)
+    log = read_table(spark, tables_dir, "scored_comments")
+    return R.latest_comments(analysis_table(versions_of(log, newest)), k)
 
 
 # --- The same results in DuckDB SQL over the landed tables -------------------

@@ -3,7 +3,9 @@
 import contextlib
 import io
 
+from chatterlens.operators.reports import recent_comments
 from chatterlens.plans import reports, words
+from chatterlens.plans.common import REPORT_AS_OF, comments_since
 
 
 def plan_of(df) -> str:
@@ -27,6 +29,24 @@ def test_reports_run_without_python(spark, sf_mid):
         assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
 
 
+def test_latest_comments_finds_the_newest_without_their_texts(spark, sf_mid):
+    plan = plan_of(reports.latest_comments(spark, sf_mid))
+    scans = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
+    # One scan finds the newest comments, one reads the texts of those alone.
+    assert ["text_content" in scan for scan in sorted(scans, key=len)] == [False, True]
+    assert "BroadcastHashJoin" in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_window_reports_resolve_only_comments_seen_in_the_window(spark, sf_mid):
+    plan = plan_of(reports.hourly_volume(spark, sf_mid))
+    assert plan.index("BroadcastHashJoin") < plan.index("max")
+    everything = comments_since(spark, sf_mid, ["id", "timestamp"], (), REPORT_AS_OF, 48, max_keys=0)
+    candidates = comments_since(spark, sf_mid, ["id", "timestamp"], (), REPORT_AS_OF, 48)
+    assert 0 < candidates.count() < everything.count()
+    inside = [sorted(map(repr, recent_comments(df, REPORT_AS_OF, 48).collect())) for df in (everything, candidates)]
+    assert inside[0] == inside[1]
+
+
 def test_top_k_avoids_a_full_sort(spark, sf_mid):
     assert "TakeOrderedAndProject" in plan_of(reports.top_active_authors(spark, sf_mid))
 
