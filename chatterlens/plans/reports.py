@@ -103,19 +103,6 @@ def author_toxicity_by_source(spark: SparkSession, tables_dir: str, min_messages
     return R.author_toxicity_by_source(comments(spark, tables_dir, ["author", "toxicity_score"]), min_messages)
 
 
-def compact_scored_store(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Folds the store's write log into one current row per (source, _id).
-
-    The compacted table (under ``target``, default a new folder under the
-    shared folder) holds the store's own columns, so it can replace the log
-    for readers; it is written and read back.
-    """
-    target = target or new_work_dir(spark, "compacted-store")
-    log = read_table(spark, tables_dir, "scored_comments")
-    current_versions(log).select(*log.columns).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
-
-
 def upsert_scored_comments(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Applies the store's write log to the deduplicated store at ``target``.
 
@@ -288,7 +275,7 @@ SELECT source, author, count(*) AS messages, avg(coalesce(toxicity_score, 0.0))
 FROM analysis WHERE author IS NOT NULL AND source IS NOT NULL
 GROUP BY source, author HAVING count(*) >= 3"""
 
-COMPACT_SCORED_STORE_SQL = """
+UPSERT_SCORED_COMMENTS_SQL = """
 SELECT _id, source, text_content, timestamp AT TIME ZONE 'UTC' AS timestamp, author, metadata,
        toxicity_score, batch_id, written_at AT TIME ZONE 'UTC' AS written_at
 FROM scored_comments

@@ -58,12 +58,27 @@ def read_log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).option("basePath", store).parquet(store)
 
 
+MESSAGE_ORDER = ["msg_time", "msg_partition", "msg_offset"]
+
+
 def current_scored(log: DataFrame) -> DataFrame:
     """One row per (source, id) from the latest message; store columns only."""
-    latest = latest_per_key(log, ["source", "id"], ["msg_time", "msg_partition", "msg_offset"],
-                            STORED_COLUMNS)
+    latest = latest_per_key(log, ["source", "id"], MESSAGE_ORDER, STORED_COLUMNS)
     return latest.select(*STORED_COLUMNS)
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:
     return current_scored(read_log(spark, store))
+
+
+def fold_store(spark: SparkSession, store: str, target: str) -> None:
+    """Copies a store that has grown to many batches into a new one.
+
+    The new store at ``target`` holds one row per (source, id) in a few large
+    files, reads the same, and keeps each row's message order, so the service
+    can go on writing to it. Fold while the service is stopped; the old store
+    is left as it is.
+    """
+    columns = [*STORED_COLUMNS, *MESSAGE_ORDER, "written_at"]
+    latest = latest_per_key(read_log(spark, store), ["source", "id"], MESSAGE_ORDER, columns)
+    latest.select(*columns).write.mode("errorifexists").parquet(f"{target}/run=folded/batch_id=0")

@@ -29,7 +29,6 @@ CASES = [
     (P.top_post_share, P.TOP_POST_SHARE_SQL),
     (P.latest_comments, P.LATEST_COMMENTS_SQL),
     (P.author_toxicity_by_source, P.AUTHOR_TOXICITY_BY_SOURCE_SQL),
-    (P.compact_scored_store, P.COMPACT_SCORED_STORE_SQL),
     (P.hourly_toxicity, P.HOURLY_TOXICITY_SQL),
     (P.post_toxicity_trend, P.POST_TOXICITY_TREND_SQL),
     (P.rising_posts, P.RISING_POSTS_SQL),
@@ -49,7 +48,7 @@ def test_report_matches_sql_on_odd_rows(spark, odd_dir, job, sql):
 def test_upsert_twice_changes_nothing(spark, sf_mid, scratch):
     first = P.upsert_scored_comments(spark, sf_mid, target=scratch)
     second = P.upsert_scored_comments(spark, sf_mid, target=scratch)
-    assert_same(second, sf_mid, P.COMPACT_SCORED_STORE_SQL)
+    assert_same(second, sf_mid, P.UPSERT_SCORED_COMMENTS_SQL)
     assert first.count() == second.count()
     assert P.latest_store_version(spark, scratch) == 1
 

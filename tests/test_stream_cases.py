@@ -106,6 +106,13 @@ def test_store_replay_keeps_one_latest_row(spark, scratch):
     rows = S.read_current(spark, scratch).collect()
     assert [(r.id, r.text_content) for r in rows] == [("k", "second")]
 
+    folded = f"{scratch}-folded"
+    S.fold_store(spark, scratch, folded)
+    S.write_batch(batch("late copy of the first", 1, 3), folded, "run", 2)
+    assert [r.text_content for r in S.read_current(spark, folded).collect()] == ["second"]
+    S.write_batch(batch("third", 3, 0), folded, "run", 3)
+    assert [r.text_content for r in S.read_current(spark, folded).collect()] == ["third"]
+
 
 def test_service_retries_a_failed_write(spark, sf_small, scratch):
     from chatterlens.sources.tables import read_table_stream

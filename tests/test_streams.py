@@ -10,6 +10,7 @@ from tests.compare import assert_same, duck, rows_of_spark
 
 CASES = [
     (P.score_comment_stream, SC.BACKFILL_COMMENT_SCORES_SQL),
+    (P.compact_scored_store, SC.BACKFILL_COMMENT_SCORES_SQL),
     (P.batch_outcomes, P.BATCH_OUTCOMES_SQL),
     (P.dedup_comment_stream, C.FIRST_SEEN_SQL),
     (P.hourly_volume_stream, P.HOURLY_VOLUME_STREAM_SQL),
@@ -108,6 +109,10 @@ def test_scoring_service_across_many_batches_equals_batch(spark, sf_mid, scratch
               f"{tables}/comment_messages.parquet")
     work = P.run_scoring_service(spark, tables, max_files_per_trigger=1)
     assert_same(S.read_current(spark, f"{work}/store"), sf_mid, SC.BACKFILL_COMMENT_SCORES_SQL)
+    S.fold_store(spark, f"{work}/store", f"{work}/folded")
+    assert_same(S.read_current(spark, f"{work}/folded"), sf_mid, SC.BACKFILL_COMMENT_SCORES_SQL)
+    folded = S.read_log(spark, f"{work}/folded")
+    assert folded.count() == folded.select("source", "id").distinct().count()
     outcomes = P.SS.batch_outcomes(spark.read.parquet(f"{work}/status"))
     assert_same(outcomes, sf_mid, P.BATCH_OUTCOMES_SQL)
     assert spark.read.parquet(f"{work}/status").select("batch_id").distinct().count() == 4
