@@ -95,6 +95,42 @@ def test_hourly_volume(comments):
                    ("01-02 08", "youtube", 2), ("01-03 11", "reddit", 1), ("01-04 00", "reddit", 1)]
 
 
+def test_recent_comments_start_at_the_cutoff(comments):
+    got = sorted(r.id for r in R.recent_comments(comments, AS_OF, 48).collect())
+    assert got == ["c02", "c03", "c04", "c05", "c06", "c07", "c09", "c10"]
+
+
+def test_keep_frequent_authors(comments):
+    got = sorted(r.id for r in R.keep_frequent_authors(comments, 3).collect())
+    assert got == ["c01", "c02", "c03", "c06", "c07", "c08"]
+
+
+def test_rank_posts(comments):
+    got = sorted((r["rank"], r.post_title) for r in R.rank_posts(comments).collect())
+    assert got == [(1, "v2"), (2, "Alpha"), (3, "Beta"), (4, "")]
+
+
+def test_figures_by_source(comments):
+    assert sorted(rows(R.headline_figures_by_source(comments))) == [("reddit", 7, 3, 0.25), ("youtube", 3, 2, 0.75)]
+    assert rows(R.author_toxicity_by_source(comments, 3)) == [("reddit", "ana", 3, 0.333333)]
+
+
+def test_hourly_toxicity(comments):
+    got = sorted((r.hour.strftime("%m-%d %H"), r.source, r.volume, r.mean_score)
+                 for r in R.hourly_toxicity(comments, AS_OF, 48).collect())
+    assert got == [("01-01 12", "reddit", 2, 0.125), ("01-01 12", "youtube", 1, 1.0),
+                   ("01-02 08", "reddit", 1, 0.5), ("01-02 08", "youtube", 2, 0.625),
+                   ("01-03 11", "reddit", 1, 0.0), ("01-04 00", "reddit", 1, 0.125)]
+
+
+def test_top_words_per_title(comments):
+    assert sorted(rows(W.top_words_per_post(comments, 2))) == [
+        ("Alpha", "débat", 2, 2), ("Alpha", "engine", 3, 1), ("Beta", "hello", 1, 1),
+        ("v2", "fine<br>really", 1, 1), ("v2", "hello", 1, 2)]
+    got = rows(W.top_words_of_most_toxic_post(comments).orderBy("rank"))
+    assert got == [("v2", "fine<br>really", 1, 1), ("v2", "hello", 1, 2), ("v2", "it&#39;s", 1, 3)]
+
+
 def test_latest_comments(comments):
     got = R.latest_comments(comments).orderBy("rank").collect()
     assert [r.id for r in got] == ["c09", "c10", "c07", "c06", "c05", "c03", "c04", "c02", "c01", "c08"]

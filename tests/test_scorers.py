@@ -2,7 +2,7 @@
 
 import os
 
-from chatterlens.operators.scoring import LinearTextModelScorer, PythonModelScorer
+from chatterlens.operators.scoring import LinearTextModelScorer, PythonModelScorer, truncate_for_model
 from chatterlens.operators.training import fit_text_model, roc_auc
 from chatterlens.plans import dashboard, reports, streams
 from chatterlens.plans import scoring as P
@@ -103,3 +103,9 @@ def test_score_toxicity_takes_a_classifier_and_its_batch_size(spark, sf_small):
 def test_the_scoring_stream_takes_a_scorer(spark, sf_small):
     store = streams.score_comment_stream(spark, sf_small, PythonModelScorer(_batch_length_classifier, "length", 1))
     assert {round(r.toxicity_score, 6) for r in store.select("toxicity_score").distinct().collect()} == {0.01}
+
+
+def test_model_input_ends_with_its_last_word(spark):
+    texts = spark.createDataFrame([(" one\ttwo  three four ",), ("one two ",), ("",), (None,)], "text string")
+    got = [(r.n_tokens, r.model_input) for r in truncate_for_model(texts, max_tokens=3).collect()]
+    assert got == [(4, " one\ttwo  three"), (2, "one two "), (0, ""), (0, None)]

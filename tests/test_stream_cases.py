@@ -10,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from chatterlens.operators import ingest as I
-from chatterlens.schemas import (REDDIT_COMMENT_SCHEMA, REDDIT_POST_SCHEMA, YOUTUBE_THREAD_SCHEMA)
+from chatterlens.schemas import (REDDIT_COMMENT_SCHEMA, REDDIT_POST_SCHEMA, YOUTUBE_SEARCH_SCHEMA,
+                                 YOUTUBE_THREAD_SCHEMA)
 from chatterlens.sources import store as S
 from chatterlens.streaming import dedup as DD
 
@@ -58,6 +59,31 @@ def test_youtube_times_errors_and_missing_items(spark):
     assert reasons == {2: "comments_disabled", 3: "api_error"}
 
 
+def test_drop_seen_keeps_the_first_poll_of_each_new_comment(spark):
+    polled = dt.datetime(2024, 1, 2)
+    threads = spark.createDataFrame([
+        (2, polled, "vid", None, [_item("new", _iso(1)), _item("seen", _iso(2))]),
+        (1, polled, "vid", None, [_item("other", _iso(3)), _item("new", _iso(1))]),
+        (3, polled - dt.timedelta(hours=1), "vid", None, [_item("other", _iso(3))]),
+    ], YOUTUBE_THREAD_SCHEMA)
+    seen = spark.createDataFrame([("seen",), ("never polled",)], "comment_id string")
+    got = {(r.comment_id, r.fetch_id, r.position) for r in I.drop_seen(I.flatten_threads(threads), seen).collect()}
+    assert got == {("new", 1, 2), ("other", 3, 1)}
+
+
+def test_search_hits_keep_their_places(spark):
+    polled = dt.datetime(2024, 1, 2)
+
+    def hit(video, title):
+        return {"id": {"videoId": video}, "snippet": {"title": title}}
+
+    searches = spark.createDataFrame([
+        (1, polled, "cats", [hit("a", "A &amp; B"), hit("b", None)]), (2, polled, "cats", []),
+        (3, polled, "dogs", None)], YOUTUBE_SEARCH_SCHEMA)
+    got = [(r.search_id, r.position, r.video_id, r.title) for r in I.flatten_searches(searches).collect()]
+    assert got == [(1, 1, "a", "A &amp; B"), (1, 2, "b", None)]
+
+
 def _fetches(spark, rows, folder):
     spark.createDataFrame(rows, YOUTUBE_THREAD_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
