@@ -15,8 +15,6 @@ bits at most, and no value has more than 65 of them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import xxhash
