@@ -4,13 +4,17 @@ Markup is stripped so that every block element is a line. Menus, adverts and
 the like, told by their element or its class, leave empty lines. Summing text
 lengths over a sliding window of lines gives a curve that surges where the
 article starts and dives where it ends; the text between is kept, short
-paragraphs included.
+paragraphs included. Article elements weigh in: their text and the text around
+them have curves of their own, and if the longest stretch lies in one, the text
+of all of them is kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -55,24 +59,26 @@ def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
     return bool(words & BESIDE_NAMES)
 
 
-def text_lines(html: str) -> tuple[list[str], bool]:
-    """The text of each block in page order, empty for blocks beside the article.
+class Line(NamedTuple):
+    text: str
+    # Number of the outermost article element around the line, 0 outside of all.
+    article: int
+    headline: bool
 
-    The flag tells whether the page marks its article. Then only lines in it
-    have text.
-    """
+
+def text_lines(html: str) -> list[Line]:
+    """The text of each block in page order, empty for blocks beside the article."""
     html = HIDDEN.sub(" ", html)
-    marked = bool(re.search(r"<(article|main)\b(?![^>]*\bcomment)", html, re.I))
     lines, line, at = [], [], 0
-    article = 0
+    article, articles = 0, 0
     skipped, depth = "", 0
 
-    def end_line() -> None:
-        lines.append(" ".join("".join(line).split()))
+    def end_line(headline: bool = False) -> None:
+        lines.append(Line(" ".join("".join(line).split()), articles if article else 0, headline))
         line.clear()
 
     for tag in TAG.finditer(html):
-        if not skipped and (article or not marked):
+        if not skipped:
             line.append(unescape(html[at:tag.start()]))
         at = tag.end()
         closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
@@ -96,29 +102,43 @@ def text_lines(html: str) -> tuple[list[str], bool]:
                 line.append(" ")
             if closing or "=" not in attributes or not _is_beside(name, attributes, bool(article)):
                 continue
-        end_line()
+        end_line(name == "h1" and bool(closing))
         if not closing and name not in VOID and _is_beside(name, attributes, bool(article)):
             skipped, depth = name, 1
         elif name in ARTICLE:
+            articles += not closing and not article
             article = max(0, article - 1) if closing else article + 1
-    if not skipped and (article or not marked):
+    if not skipped:
         line.append(unescape(html[at:]))
     end_line()
-    return lines, marked
+    return lines
+
+
+def stretches(sizes: list[int]) -> list[tuple[int, int]]:
+    """Start and end of each run of lines that have text in the window around them."""
+    window = np.convolve(np.pad(sizes, WINDOW // 2), np.ones(WINDOW, int), "valid")
+    inside = np.pad(window > 0, 1)
+    return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).tolist()
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks, joined by one space."""
-    lines, marked = text_lines(html or "")
-    sizes = np.array([len(x) for x in lines])
-    if marked or not sizes.any():
-        return " ".join(filter(None, lines))
-    window = np.convolve(sizes, np.ones(WINDOW, int), "same")
-    inside = np.append(np.append(False, window > 0), False)
-    surges, dives = np.flatnonzero(~inside[:-1] & inside[1:]), np.flatnonzero(inside[:-1] & ~inside[1:])
-    stretches = [(sizes[a:b].sum(), a, b) for a, b in zip(surges, dives)]
-    least = LEAST_SHARE * max(stretches)[0]
-    return " ".join(x for n, a, b in stretches if n >= least for x in lines[a:b] if x)
+    lines = text_lines(html or "")
+    places = defaultdict(list)
+    for i, line in enumerate(lines):
+        places[line.article].append(i)
+    found = []
+    for article, own in places.items():
+        sizes = [len(lines[i].text) for i in own]
+        found += [(sum(sizes[a:b]), article, own[a:b]) for a, b in stretches(sizes)]
+    if not found:
+        return ""
+    longest, in_article, _ = max(found)
+    kept = {i for n, article, own in found if n >= LEAST_SHARE * longest or in_article and article for i in own}
+    if not any(lines[i].headline for i in kept):
+        # The headline may stand apart from its article.
+        kept.update(i for i in places[0] if lines[i].headline)
+    return " ".join(lines[i].text for i in sorted(kept) if lines[i].text)
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

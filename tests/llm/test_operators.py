@@ -181,6 +181,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None) == html_text.main_text("<p> </p>") == ""
 
 
+def test_article_elements_only_weigh_in_on_the_main_text():
+    story = "<p>A long paragraph of the story itself.</p>" * 5
+    text = " ".join(["A long paragraph of the story itself."] * 5)
+    cards = "<article><h3>Other story</h3></article>" * 3
+    assert html_text.main_text(f"<div>{story}<p>Short end.</p></div>{cards}") == f"{text} Short end."
+    assert html_text.main_text(f"<div>Site</div><article>{story}</article><article>Brief.</article>") == f"{text} Brief."
+    assert html_text.main_text(f"<h1>Title</h1><main>{story}</main>") == f"Title {text}"
+
+
 def test_search_finds_neighbours_and_skips_unusable_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((600, 16)).astype(np.float32)
