@@ -1,7 +1,8 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that every block element is a line. Menus, adverts and
-the like, told by their element or its class, leave empty lines. Summing text
+the like, told by their element or its class, leave no lines, so that text on
+both sides of them stays together. Summing text
 lengths over a sliding window of lines gives a curve that surges where the
 article starts and dives where it ends; the text between is kept, short
 paragraphs included. Article elements weigh in: their text and the text around
@@ -67,15 +68,31 @@ class Line(NamedTuple):
 
 
 def text_lines(html: str) -> list[Line]:
-    """The text of each block in page order, empty for blocks beside the article."""
+    """The text of each block in page order.
+
+    Markup without text leaves empty lines, but not around what lies beside the
+    article, nor around article elements.
+    """
     html = HIDDEN.sub(" ", html)
     lines, line, at = [], [], 0
     article, articles = 0, 0
     skipped, depth = "", 0
+    joined = False
 
     def end_line(headline: bool = False) -> None:
-        lines.append(Line(" ".join("".join(line).split()), articles if article else 0, headline))
+        nonlocal joined
+        text = " ".join("".join(line).split())
         line.clear()
+        if text or not joined:
+            lines.append(Line(text, articles if article else 0, headline))
+        joined = joined and not text
+
+    def join_lines() -> None:
+        """Leaves no empty line between the last text and the next."""
+        nonlocal joined
+        while lines and not lines[-1].text:
+            lines.pop()
+        joined = True
 
     for tag in TAG.finditer(html):
         if not skipped:
@@ -90,10 +107,7 @@ def text_lines(html: str) -> list[Line]:
             # An article inside an element that was never closed ends it.
             if not depth or name in ARTICLE and not closing and not _is_beside(name, attributes, False):
                 skipped, depth = "", 0
-                end_line()
             else:
-                if name not in WITHIN_LINE:
-                    end_line()
                 continue
             if closing:
                 continue
@@ -105,7 +119,9 @@ def text_lines(html: str) -> list[Line]:
         end_line(name == "h1" and bool(closing))
         if not closing and name not in VOID and _is_beside(name, attributes, bool(article)):
             skipped, depth = name, 1
+            join_lines()
         elif name in ARTICLE:
+            join_lines()
             articles += not closing and not article
             article = max(0, article - 1) if closing else article + 1
     if not skipped:

@@ -190,6 +190,13 @@ def test_article_elements_only_weigh_in_on_the_main_text():
     assert html_text.main_text(f"<h1>Title</h1><main>{story}</main>") == f"Title {text}"
 
 
+def test_adverts_do_not_part_the_main_text():
+    advert = "<div><div class=ad><p>Buy!</p></div></div>" * 3
+    story = "<p>A long paragraph of the story itself.</p>" * 5
+    text = " ".join(["A long paragraph of the story itself."] * 5)
+    assert html_text.main_text(f"<h2>Title</h2>{advert}{story}{advert}<p>The end.</p>") == f"Title {text} The end."
+
+
 def test_search_finds_neighbours_and_skips_unusable_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((600, 16)).astype(np.float32)
