@@ -28,11 +28,13 @@ WINDOW = 5
 # A second stretch of text counts if it has this share of the longest one's text.
 LEAST_SHARE = 0.3
 
-# Elements whose content is no text of the page.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# What holds no markup. Without an end, all that follows is a comment or code too.
+RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<![^>]*>|<\?[^>]*>")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+# Elements whose content is no text of the page.
+HIDDEN = {"title", "noscript", "template", "iframe", "svg"}
 # Elements beside the article.
 BESIDE = set("nav aside footer form menu dialog button select textarea".split())
 # Words in an element's class, id or role that mark it as such.
@@ -50,7 +52,7 @@ ARTICLE = {"article", "main"}
 
 
 def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BESIDE or name == "header" and not in_article:
+    if name in HIDDEN or name in BESIDE or name == "header" and not in_article:
         return True
     if name in ("html", "body", "main") or "=" not in attributes:
         return False
@@ -67,16 +69,34 @@ class Line(NamedTuple):
     headline: bool
 
 
+def _end_tags(tags: list[re.Match]) -> dict[int, int]:
+    """The place of the end tag of each start tag that has one."""
+    started, ends = defaultdict(list), {}
+    for i, tag in enumerate(tags):
+        name = (tag[2] or "").lower()
+        if not tag[1]:
+            if not (tag[3] or "").endswith("/"):
+                started[name].append(i)
+        elif started[name]:
+            ends[started[name].pop()] = i
+    return ends
+
+
 def text_lines(html: str) -> list[Line]:
     """The text of each block in page order.
 
     Markup without text leaves empty lines, but not around what lies beside the
-    article, nor around article elements.
+    article, nor around article elements. Of an element beside the article that
+    has no end tag, only the first line is left out, and nothing of a hidden one.
     """
-    html = HIDDEN.sub(" ", html)
+    html = RAW.sub(" ", html)
+    tags = list(TAG.finditer(html))
+    ends = _end_tags(tags)
     lines, line, at = [], [], 0
     article, articles = 0, 0
-    skipped, depth = "", 0
+    # The next tag that counts, and the first one with text before it that does.
+    resumed = shown = 0
+    hidden = 0  # the end of hidden content
     joined = False
 
     def end_line(headline: bool = False) -> None:
@@ -94,23 +114,20 @@ def text_lines(html: str) -> list[Line]:
             lines.pop()
         joined = True
 
-    for tag in TAG.finditer(html):
-        if not skipped:
+    for i, tag in enumerate(tags):
+        if i >= shown:
             line.append(unescape(html[at:tag.start()]))
         at = tag.end()
         closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
         if not name:
             continue
-        if skipped:
-            if name == skipped and not attributes.endswith("/"):
-                depth += -1 if closing else 1
-            # An article inside an element that was never closed ends it.
-            if not depth or name in ARTICLE and not closing and not _is_beside(name, attributes, False):
-                skipped, depth = "", 0
-            else:
-                continue
-            if closing:
+        if name in HIDDEN and not closing:
+            hidden = max(hidden, ends.get(i, 0))
+        if i < resumed:
+            # A visible article is never part of what lies beside it.
+            if closing or name not in ARTICLE or i < hidden or _is_beside(name, attributes, False):
                 continue
+            resumed, shown = i, i + 1
         if name in WITHIN_LINE:
             if name == "br":
                 line.append(" ")
@@ -118,13 +135,19 @@ def text_lines(html: str) -> list[Line]:
                 continue
         end_line(name == "h1" and bool(closing))
         if not closing and name not in VOID and _is_beside(name, attributes, bool(article)):
-            skipped, depth = name, 1
             join_lines()
+            # A paragraph ends where the next block starts, whatever end tags follow.
+            if i in ends and name != "p":
+                resumed = shown = ends[i] + 1
+            elif name not in HIDDEN:
+                resumed = next((j for j in range(i + 1, len(tags)) if tags[j][2]
+                                and tags[j][2].lower() not in WITHIN_LINE), len(tags))
+                shown = resumed + 1
         elif name in ARTICLE:
             join_lines()
             articles += not closing and not article
             article = max(0, article - 1) if closing else article + 1
-    if not skipped:
+    if len(tags) >= shown:
         line.append(unescape(html[at:]))
     end_line()
     return lines

@@ -197,6 +197,13 @@ def test_adverts_do_not_part_the_main_text():
     assert html_text.main_text(f"<h2>Title</h2>{advert}{story}{advert}<p>The end.</p>") == f"Title {text} The end."
 
 
+@pytest.mark.parametrize("unclosed", ["<head><title>T</title><meta charset=utf-8>", "<iframe src=x>", "<svg>", "<noscript>",
+                                      "<template>", "<div class=ad>Buy!", "<p class=share>Share"])
+def test_an_element_without_an_end_tag_does_not_hide_the_page(unclosed):
+    assert html_text.main_text(f"<html>{unclosed}<body><p>First.</p><p>Last.</p>") == "First. Last."
+    assert html_text.main_text("<template><article>x</article></template><p>A</p><iframe>y</iframe><svg/>B<script>z") == "A B"
+
+
 def test_search_finds_neighbours_and_skips_unusable_vectors(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((600, 16)).astype(np.float32)
