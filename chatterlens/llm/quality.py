@@ -1,9 +1,9 @@
 """Rejects documents whose make-up diverges from their language's usual text.
 
 Two histograms describe a document: its kinds of characters and its use of
-common words. Each is compared with a reference for every language of the
-corpus by Jensen-Shannon distance, and the nearest language counts. Plain
-length and repetition rules come first.
+common words. Both are compared by Jensen-Shannon distance with the reference of
+the document's language; without a known language, with that of the language
+nearest by both together. Plain length and repetition rules come first.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import unicodedata
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -158,8 +158,20 @@ def language_references(docs: DataFrame, text_col: str = "text", lang_col: str =
     return references
 
 
-def measure(texts: list[str], references: dict) -> pd.DataFrame:
-    """The measures and distances of each text."""
+def word_distance(used: np.ndarray, usual: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """Distance of common-word histograms, the last entry of which is the share of all other words.
+
+    A sample of n words diverges from its own source by about 1 / (8 n ln 2) for
+    each word told apart. That excuses which common words a short text uses,
+    but not that it hardly uses any: their share is compared by itself as well.
+    """
+    noise = 1 / (8 * np.log(2) * np.maximum(1, n_words))
+    shares = [np.stack([1 - x[..., -1], x[..., -1]], axis=-1) for x in (used, usual)]
+    return np.maximum(js_distance(used, usual, (len(usual) - 1) * noise), js_distance(*shares, noise))
+
+
+def measure(texts: list[str], langs: list[str | None], references: dict) -> pd.DataFrame:
+    """The measures of each text and its distances from the reference of its language."""
     kinds = character_counts(texts)
     words = [t.encode().split() for t in texts]
     n_words = np.array([len(w) for w in words], np.int64)
@@ -170,44 +182,50 @@ def measure(texts: list[str], references: dict) -> pd.DataFrame:
         "n_dup_lines": [repeated_lines(t) for t in texts],
         "n_repeat_words": repeated_words(hashes, of_text, len(texts))})
     shares = kinds / np.maximum(1, kinds.sum(axis=1, keepdims=True))
-    by_character, by_word = [], []
-    for reference in references.values():
-        by_character.append(js_distance(shares, reference["kinds"]))
+    distances, nearest = np.zeros((len(texts), 2)), np.full(len(texts), np.inf)
+    known_langs = np.array([lang if lang and lang in references else "" for lang in langs], object)
+    for lang, reference in references.items():
+        asked = (known_langs == lang) | (known_langs == "")
+        rows, of_asked = np.flatnonzero(asked), np.cumsum(asked) - 1
+        if not len(rows):
+            continue
+        own = asked[of_text]
         common = reference["words"]
         known = np.array([hash(w) for w in common], np.int64).view(np.uint64)
         order = np.argsort(known)
-        at = np.searchsorted(known, hashes, sorter=order).clip(max=len(common) - 1)
-        which = np.where(known[order[at]] == hashes, order[at], len(common)) if len(common) else 0 * of_text
+        at = np.searchsorted(known, hashes[own], sorter=order).clip(max=len(common) - 1)
+        which = np.where(known[order[at]] == hashes[own], order[at], len(common)) if len(common) else 0
         width = len(common) + 1
-        used = np.bincount(of_text * width + which, minlength=len(texts) * width).reshape(-1, width)
-        used = used / np.maximum(1, n_words)[:, None]
+        used = np.bincount(of_asked[of_text[own]] * width + which, minlength=len(rows) * width).reshape(-1, width)
+        used = used / np.maximum(1, n_words[rows])[:, None]
         usual = np.array([*common.values(), 1 - sum(common.values())])
-        # A sample of n words diverges from its own source by about this much.
-        by_word.append(js_distance(used, usual, len(common) / (8 * np.log(2) * np.maximum(1, n_words))))
-    none = np.zeros(len(texts))
-    found["character_distance"] = np.min(by_character, axis=0) if by_character else none
-    found["word_distance"] = np.min(by_word, axis=0) if by_word else none
+        both = np.column_stack([js_distance(shares[rows], reference["kinds"]), word_distance(used, usual, n_words[rows])])
+        apart = (both / [MAX_CHARACTER_DISTANCE, MAX_WORD_DISTANCE]).max(axis=1)
+        nearer = apart < nearest[rows]
+        nearest[rows[nearer]], distances[rows[nearer]] = apart[nearer], both[nearer]
+    found["character_distance"], found["word_distance"] = distances.T
     return found
 
 
-def quality_measures(text: Column, references: dict) -> Column:
-    """A struct of all measures, ``base_failed`` and ``kept`` for a text column.
+def quality_measures(text: Column, lang: Column, references: dict) -> Column:
+    """A struct of all measures, ``base_failed`` and ``kept`` for columns of texts and their languages.
 
     A null or empty text has no words, so it fails the base rules. Whole texts
     are measured, whatever their length.
     """
     @F.pandas_udf(", ".join(f"{m} long" for m in MEASURES) + ", character_distance double, "
                   "word_distance double, base_failed boolean, kept boolean")
-    def measured(texts: pd.Series) -> pd.DataFrame:
-        parts = [measure(chunk, references) for chunk in _chunks(texts)]
-        found = pd.concat(parts, ignore_index=True) if parts else measure([], references)
+    def measured(texts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+        langs = iter(langs)
+        parts = [measure(chunk, list(islice(langs, len(chunk))), references) for chunk in _chunks(texts)]
+        found = pd.concat(parts, ignore_index=True) if parts else measure([], [], references)
         found["base_failed"] = ((found["n_words"] < MIN_WORDS)
                                 | (found["n_repeat_words"] > MAX_REPEAT_SHARE * found["n_words"]))
         found["kept"] = (~found["base_failed"] & (found["character_distance"] <= MAX_CHARACTER_DISTANCE)
                          & (found["word_distance"] <= MAX_WORD_DISTANCE))
         return found
 
-    return measured(text)
+    return measured(text, lang.cast("string"))
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -217,11 +235,11 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Repeated rows are judged alike, and an empty table gives no rows.
     """
     references = language_references(docs, text_col, lang_col)
-    judged = docs.select(F.col(id_col), quality_measures(F.col(text_col), references).alias("quality"))
+    judged = docs.select(F.col(id_col), quality_measures(F.col(text_col), F.col(lang_col), references).alias("quality"))
     return judged.select(id_col, "quality.*")
 
 
 def keep_good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents that pass, with all their columns."""
     references = language_references(docs, text_col, lang_col)
-    return docs.where(quality_measures(docs[text_col], references)["kept"])
+    return docs.where(quality_measures(docs[text_col], docs[lang_col], references)["kept"])

@@ -136,6 +136,23 @@ def test_quality_measures_and_verdicts(spark):
     assert quality.judge_quality(docs.limit(0)).collect() == []
 
 
+def test_text_without_the_common_words_of_its_language_is_rejected(spark):
+    random.seed(7)
+    common = "the of and to in is it was for on".split()
+
+    def rare(n):
+        return ["".join(random.choices("abdefghiklmnoprstu", k=5)) for _ in range(n)]
+
+    # Made-up languages: every third word of one is common, the other hardly repeats a word.
+    rows = [("en", " ".join(w for r in zip(rare(30), rare(30)) for w in (*r, random.choice(common)))) for _ in range(40)]
+    rows += [("xx", " ".join(rare(90))) for _ in range(40)]
+    rows += [("en", " ".join(rare(n))) for n in (55, 90, 300)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, lang string, text string")
+    assert {r.doc_id for r in quality.judge_quality(docs).collect() if r.kept} == set(range(80))
+    half = docs.where("lang = 'en'").withColumn("lang", F.when(F.col("doc_id") % 2 == 1, F.col("lang")))
+    assert {r.doc_id for r in quality.judge_quality(half).collect() if r.kept} == set(range(40))
+
+
 def test_toxic_words_and_their_variants_are_found(spark):
     random.seed(4)
     calm = ["garden", "river", "winter", "letter", "window", "summer", "paper", "number"]
