@@ -93,14 +93,10 @@ def links(prints: DataFrame) -> DataFrame:
     return pairs.unionByName(stars.distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
-    """Each document's ``fingerprint`` (16 hex digits) and ``component_id``.
+def _grouped(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """``id`` and ``fingerprint`` of each row, and for each distinct fingerprint its ``component``.
 
-    The component is named after its smallest id. Documents without words have
-    fingerprint zero and link like any other. Repeated rows give repeated
-    results; a row without an id joins components but never names one with
-    other members. An empty table gives no rows.
+    With it come the smallest id of the fingerprint and of the whole component.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -115,8 +111,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
     named = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named.join(names, "component").select("fingerprint", "component_id").write.parquet(f"{folder}/named")
-    named = spark.read.parquet(f"{folder}/named")
+    named.join(names, "component").write.parquet(f"{folder}/named")
+    return marked, spark.read.parquet(f"{folder}/named")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
+                    text_col: str = "text") -> DataFrame:
+    """Each document's ``fingerprint`` (16 hex digits) and ``component_id``.
+
+    The component is named after its smallest id. Documents without words have
+    fingerprint zero and link like any other. Repeated rows give repeated
+    results; a row without an id joins components but never names one with
+    other members. An empty table gives no rows.
+    """
+    marked, named = _grouped(docs, shingle_words, id_col, text_col)
     return marked.join(named, "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
@@ -124,15 +132,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """The documents without near copies: of each component the smallest id stays.
+    """One document of each component, that with the smallest id.
 
-    A repeated id stays once; documents without an id stay.
+    Rows without an id come last. Different texts that share an id are
+    documents of their own.
     """
-    found = near_duplicates(docs, shingle_words, id_col, text_col)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    rest = docs.join(copies, id_col, "left_anti").select(*docs.columns)
-    repeated = docs.groupBy(id_col).count().where(F.col("count") > 1).where(F.col(id_col).isNotNull()).select(id_col)
-    if repeated.isEmpty():
-        return rest
-    once = rest.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
-    return rest.join(repeated, id_col, "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    marked, named = _grouped(docs, shingle_words, id_col, text_col)
+    copies = marked.join(named, "fingerprint").where("id <> component_id").select(F.col("id").alias(id_col))
+    unclear = marked.groupBy("id").count().where("count > 1 OR id IS NULL").select(F.col("id").alias(id_col))
+    if unclear.isEmpty():
+        return docs.join(copies, id_col, "left_anti").select(*docs.columns)
+    clear = docs.where(F.col(id_col).isNotNull()).join(copies.union(unclear), id_col, "left_anti")
+    # An id that doesn't name one row is told apart by the fingerprint.
+    several = docs.join(unclear, id_col, "left_semi").select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
+    several = several.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"),
+                             fingerprints(F.col(text_col), shingle_words).alias("fingerprint"))
+    first = named.where(F.col("first_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(
+        F.min("fingerprint").alias("kept"), F.min("component_id").alias("component_id"))
+    once = several.dropDuplicates(["id", "fingerprint"]).join(
+        first, (F.col("fingerprint") == F.col("kept")) & F.col("id").eqNullSafe(F.col("component_id")), "left_semi")
+    return clear.select(*docs.columns).union(once.select("row.*"))

@@ -121,6 +121,14 @@ def test_one_of_each_group_of_copies_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+def test_rows_that_share_or_lack_an_id_stay_once_per_group(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(80)) for name in ("one", "two", "three", "four"))
+    rows = [(1, one), (2, one), (2, two), (2, two), (3, three), (3, four), (None, three), (None, "alone"), (None, "alone")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, one), (2, two), (3, three), (3, four), (None, "alone")], key=str)
+
+
 def test_quality_measures_and_verdicts(spark):
     random.seed(2)
     words = "the of and to in is it was for on with as by at from".split()
