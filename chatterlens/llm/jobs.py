@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm import (
-    byte_bpe, html_text, katz, language_id, nearest, packing, quality, simhash, toxicity, url_filter,
+    byte_bpe, exact_copies, html_text, katz, language_id, nearest, packing, quality, simhash, toxicity, url_filter,
 )
 
 
@@ -87,3 +87,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document under a word model of nine tenths of them."""
     return katz.katz_scores(_table(spark, tables_dir, "documents"), _fold(10) == 0)
+
+
+def exact_copies_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents with the same text, and which one of each stays."""
+    return exact_copies.exact_copies(_table(spark, tables_dir, "documents"))
