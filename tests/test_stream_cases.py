@@ -98,8 +98,12 @@ def test_first_seen_survives_a_restart_and_keeps_old_comments(spark, scratch):
     _fetches(spark, [(3, polled + dt.timedelta(hours=1), "v", None,
                       [_item("a", _iso(100)), _item("old", _iso(0)), _item("c", _iso(102))])], src)
     DD.first_seen_stream(schema_stream.parquet(src), out, ck, {"availableNow": True}).awaitTermination()
-    got = {r.comment_id: r.fetch_id for r in DD.read_first_seen(spark, out).collect()}
-    assert got == {"a": 1, "b": 2, "old": 3, "c": 3}
+    _fetches(spark, [(4, polled + dt.timedelta(hours=2), "v", None, [_item("a", _iso(100)), _item("b", _iso(101))])], src)
+    DD.first_seen_stream(schema_stream.parquet(src), out, ck, {"availableNow": True}).awaitTermination()
+    # Nothing is written a second time, however often it is polled.
+    got = sorted((r.comment_id, r.fetch_id) for r in spark.read.parquet(out).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 3), ("old", 3)]
+    assert DD.read_first_seen(spark, out).count() == 4
 
 
 def test_horizon_keeps_an_unseen_comment_however_old(spark, scratch):
