@@ -12,9 +12,9 @@ import argparse
 import inspect
 import sys
 
-from chatterlens.plans import collection, dashboard, reports, scoring, streams, words
+from chatterlens.plans import collection, dashboard, reports, scoring, streams, upkeep, words
 
-MODULES = [collection, scoring, reports, words, streams, dashboard]
+MODULES = [collection, scoring, reports, words, streams, dashboard, upkeep]
 
 
 def jobs() -> dict:

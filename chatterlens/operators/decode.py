@@ -79,11 +79,11 @@ def latest_records(records: DataFrame, columns: list[str] | None = None) -> Data
     """One record per (source, id): that of the message the broker took last.
 
     ``records`` needs ``message_time``. An edited comment keeps its own
-    timestamp, so only the broker's time tells which text is newer; partition
-    and offset break ties. ``columns`` limits what the version shuffle
+    timestamp, so only the broker's time tells which text is newer; partition,
+    offset and topic break ties. ``columns`` limits what the version shuffle
     carries (default: every column).
     """
-    return latest_per_key(records, ["source", "id"], ["message_time", "partition", "offset"], columns)
+    return latest_per_key(records, ["source", "id"], ["message_time", "partition", "offset", "topic"], columns)
 
 
 def reject_reason(value: str | Column = "value", parsed: str = "_m") -> Column:

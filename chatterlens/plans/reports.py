@@ -11,9 +11,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatterlens.operators import reports as R
-from chatterlens.operators.analysis import analysis_table, current_versions, versions_of
+from chatterlens.operators import communities
+from chatterlens.operators.analysis import analysis_table, current_versions, map_value, versions_of
 from chatterlens.plans.common import REPORT_AS_OF, comments, comments_since
 from chatterlens.session import new_work_dir
 from chatterlens.sources.tables import child_names, read_table
@@ -175,6 +177,14 @@ def latest_comments(spark: SparkSession, tables_dir: str, sources: Sequence[str]
     return R.latest_comments(analysis_table(versions_of(log, newest)), k)
 
 
+def community_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reddit communities that share commenters, so that a hostile discussion can spill over."""
+    log = read_table(spark, tables_dir, "scored_comments").where("source = 'reddit'")
+    current = current_versions(log, ["author", "metadata"]).where("author <> 'unknown'")
+    return communities.community_overlap(
+        current.select("author", map_value(F.col("metadata"), "source_specific_id").alias("community")))
+
+
 # --- The same results in DuckDB SQL over the landed tables -------------------
 
 ANALYSIS_SQL = """
@@ -190,6 +200,22 @@ WITH current_versions AS (
 )
 """
 
+COMMUNITY_OVERLAP_SQL = """
+WITH current_versions AS (
+  SELECT * FROM scored_comments WHERE source = 'reddit'
+  QUALIFY row_number() OVER (PARTITION BY _id ORDER BY written_at DESC) = 1
+), members AS (
+  SELECT DISTINCT author, metadata['source_specific_id'] AS community FROM current_versions
+  WHERE author <> 'unknown' AND metadata['source_specific_id'] IS NOT NULL
+), sizes AS (SELECT community, count(*) AS authors FROM members GROUP BY community),
+shared AS (
+  SELECT a.community AS community_a, b.community AS community_b, count(*) AS shared_authors
+  FROM members a JOIN members b ON a.author = b.author AND a.community < b.community GROUP BY 1, 2
+)
+SELECT community_a, community_b, shared_authors, x.authors AS authors_a, y.authors AS authors_b,
+       shared_authors / (x.authors + y.authors - shared_authors) AS similarity
+FROM shared JOIN sizes x ON x.community = community_a JOIN sizes y ON y.community = community_b"""
+
 LOAD_ANALYSIS_TABLE_SQL = ANALYSIS_SQL + "SELECT * FROM analysis"
 
 TOTAL_COMMENTS_SQL = ANALYSIS_SQL + "SELECT count(*) AS total_comments FROM analysis"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chatterlens.operators import decode as D
 from chatterlens.operators import reports as R
 from chatterlens.operators.analysis import map_value
+from chatterlens.operators.evaluation import threshold_steps
 from chatterlens.operators.scoring import (DEFAULT_LEXICON, LexiconScorer, LinearTextModelScorer,
                                            PythonModelScorer, lexicon_score, truncate_for_model)
 from chatterlens.operators.training import fit_text_model, is_held_out, roc_auc
@@ -130,6 +131,12 @@ def score_toxicity(spark: SparkSession, tables_dir: str, model_dir: str | None =
     return scorer.score(labeled.select("comment_id", "text"), "text").select("comment_id", "toxicity_score")
 
 
+def evaluate_toxicity_scorer(spark: SparkSession, tables_dir: str, scorer=None) -> DataFrame:
+    """Precision and recall of a scorer at every threshold, per platform and overall."""
+    labeled = read_table(spark, tables_dir, "labeled_comments").select("source", "toxic", "text")
+    return threshold_steps((scorer or LexiconScorer()).score(labeled, "text"))
+
+
 # --- The same results in DuckDB SQL over the landed tables -------------------
 
 DECODED_SQL = """
@@ -178,7 +185,7 @@ _WS = WHITESPACE_RUN
 _LEXICON_LIST = ", ".join(f"'{w}'" for w in DEFAULT_LEXICON)
 
 
-def _lexicon_score_sql(text: str) -> str:
+def lexicon_hits_sql(text: str) -> str:
     tokens = (f"list_transform(list_filter(regexp_split_to_array(lower({text}), '{_WS}'), "
               f"lambda t: t <> ''), lambda t: regexp_replace(t, '^[^\\pL\\pN]+|[^\\pL\\pN]+$', '', 'g'))")
     return f"len(list_filter({tokens}, lambda t: t IN ({_LEXICON_LIST})))"
@@ -191,7 +198,7 @@ LATEST_SCORED_SQL = DECODED_SQL + f"""
   QUALIFY row_number() OVER (PARTITION BY source, id
                              ORDER BY message_time DESC NULLS LAST, "partition" DESC, "offset" DESC) = 1
 ), scored AS (
-  SELECT *, {_lexicon_score_sql('text_content')} AS hits FROM latest
+  SELECT *, {lexicon_hits_sql('text_content')} AS hits FROM latest
 )
 """
 
@@ -216,7 +223,27 @@ SELECT post_title, mean_score, rank FROM (
 
 LEXICON_TOXICITY_SCORE_SQL = f"""
 SELECT comment_id, CAST(hits AS INTEGER) AS hits, hits / (hits + 1.0) AS toxicity_score
-FROM (SELECT comment_id, {_lexicon_score_sql('text')} AS hits FROM labeled_comments)"""
+FROM (SELECT comment_id, {lexicon_hits_sql('text')} AS hits FROM labeled_comments)"""
+
+EVALUATE_TOXICITY_SCORER_SQL = f"""
+WITH scored AS (
+  SELECT source, toxic, hits / (hits + 1.0) AS threshold
+  FROM (SELECT *, {lexicon_hits_sql('text')} AS hits FROM labeled_comments)
+), grouped AS (
+  SELECT source AS name, false AS everything, toxic, threshold FROM scored
+  UNION ALL SELECT NULL, true, toxic, threshold FROM scored
+), steps AS (
+  SELECT name, everything, threshold, count(*) AS n, count(*) FILTER (WHERE toxic = 1) AS t
+  FROM grouped GROUP BY name, everything, threshold
+), sums AS (
+  SELECT name, threshold, CAST(row_number() OVER falling AS INTEGER) AS step,
+         CAST(sum(n) OVER falling AS BIGINT) AS flagged, CAST(sum(t) OVER falling AS BIGINT) AS toxic_flagged,
+         sum(t) OVER (PARTITION BY name, everything) AS all_toxic
+  FROM steps WINDOW falling AS (PARTITION BY name, everything ORDER BY threshold DESC)
+)
+SELECT name AS source, step, threshold, flagged, toxic_flagged, toxic_flagged / flagged AS precision,
+       CASE WHEN all_toxic > 0 THEN toxic_flagged / all_toxic END AS recall
+FROM sums"""
 
 TRUNCATE_FOR_MODEL_SQL = f"""
 SELECT comment_id, CAST(n AS INTEGER) AS n_tokens,

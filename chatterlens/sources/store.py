@@ -6,7 +6,9 @@ and a rewrite of the same batch replaces that folder only, so replaying a
 batch after a failure is idempotent. Readers resolve the current version of
 each (source, id) with ``current_scored``: the record from the latest message
 by (broker time, partition, offset). Nothing is rewritten in place, so a write
-never races a reader over older batches.
+never races a reader over older batches. A comment taken down by its platform
+is marked by a later row without text; readers no longer see the comment, and
+folding the store leaves its text behind.
 """
 
 from __future__ import annotations
@@ -62,9 +64,10 @@ MESSAGE_ORDER = ["msg_time", "msg_partition", "msg_offset"]
 
 
 def current_scored(log: DataFrame) -> DataFrame:
-    """One row per (source, id) from the latest message; store columns only."""
+    """One row per (source, id) from the latest message; store columns only.
+    Comments marked as removed are left out."""
     latest = latest_per_key(log, ["source", "id"], MESSAGE_ORDER, STORED_COLUMNS)
-    return latest.select(*STORED_COLUMNS)
+    return latest.select(*STORED_COLUMNS).where(F.col("text_content").isNotNull())
 
 
 def read_current(spark: SparkSession, store: str) -> DataFrame:
