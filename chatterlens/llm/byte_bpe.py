@@ -5,8 +5,11 @@ space, each word with the space before it) by a small automaton. Every code
 point is looked up as a transition function over the automaton's states.
 Composing functions is associative, so the states at all positions come from
 a blocked prefix scan over arrays, without a regular expression and without a
-Python step per character. Each distinct piece is then merged by the
-vocabulary's ranks once and remembered.
+Python step per character. Each distinct piece is merged by the
+vocabulary's ranks once and remembered; all others are found in a hash table over
+arrays by their bytes, and their ids are gathered together. Decoding gathers
+bytes in the same way: one buffer holds those of all tokens, with the offset and
+length of each.
 
 A null text counts as empty. Texts are encoded whole, whatever their length.
 """
@@ -16,7 +19,8 @@ from __future__ import annotations
 import base64
 import json
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from hashlib import sha256
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -36,9 +40,17 @@ LETTER, DIGIT, SYMBOL, LAST_BLANK, LAST_SPACE, SPACE, SHORT_QUOTE, LONG_QUOTE =
 FIRST = 8
 BLOCK = 256
 CHUNK_CHARS = 2_000_000
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
+# Ids whose bytes are gathered at once, which bounds the memory for their places.
+GATHERED_IDS = 200_000
+# Pieces up to this many bytes are found by their bytes in two words, longer ones in a dictionary.
+SHORT_PIECE = 15
 LONG_PIECE = 40
 NO_PAIR = 1 << 40
+# Keeps the first 0 to 8 bytes of a 64-bit word.
+WORD_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# The last byte of a short piece's words is its length; a long piece has this instead.
+NO_LENGTH = np.uint64(255 << 56)
 
 
 def _step(state: int, kind: int) -> tuple[int, bool]:
@@ -181,49 +193,163 @@ def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[i:i + size[i]]] for i in range(end) if size[i]]
 
 
+class WordTable:
+    """Finds the number of a pair of 64-bit words; numbers rise in the order of insertion."""
+
+    def __init__(self, slots: int = 1 << 12):
+        self.slots = np.full(slots, -1, np.int32)
+        self.low, self.high = np.empty(slots // 2, np.uint64), np.empty(slots // 2, np.uint64)
+        self.used = 0
+
+    def _slots(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        mixed = (low ^ (high * np.uint64(0xC2B2AE3D27D4EB4F))) * np.uint64(0x9E3779B97F4A7C15)
+        return (mixed >> np.uint64(32)).astype(np.int64) & (len(self.slots) - 1)
+
+    def find(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """The number of each pair of words, -1 if it is not in the table."""
+        slots = self._slots(low, high)
+        found = self.slots[slots]
+        open_ = np.flatnonzero((found >= 0) & ((self.low[found] != low) | (self.high[found] != high)))
+        while len(open_):
+            slots[open_] = (slots[open_] + 1) & (len(self.slots) - 1)
+            at = self.slots[slots[open_]]
+            found[open_] = at
+            open_ = open_[(at >= 0) & ((self.low[at] != low[open_]) | (self.high[at] != high[open_]))]
+        return found
+
+    def add(self, low: np.ndarray, high: np.ndarray) -> None:
+        """Numbers new pairs, which must differ from one another."""
+        total = self.used + len(low)
+        if total > len(self.low):
+            size = 1 << (2 * total - 1).bit_length()
+            old = self.low[:self.used], self.high[:self.used]
+            self.slots = np.full(size, -1, np.int32)
+            self.low, self.high = np.empty(size // 2, np.uint64), np.empty(size // 2, np.uint64)
+            self.used = 0
+            low, high = np.append(old[0], low), np.append(old[1], high)
+        numbers = np.arange(self.used, total, dtype=np.int32)
+        self.low[numbers], self.high[numbers] = low, high
+        slots, self.used = self._slots(low, high), total
+        while len(numbers):
+            free = self.slots[slots] < 0
+            self.slots[slots[free]] = numbers[free]
+            left = self.slots[slots] != numbers
+            slots, numbers = (slots[left] + 1) & (len(self.slots) - 1), numbers[left]
+
+
+def gather(values: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The concatenation of ``values[first:first + count]`` over all pairs of both arrays."""
+    ends = np.cumsum(counts)
+    at = np.repeat(firsts - (ends - counts), counts)
+    at += np.arange(len(at))
+    return values[at]
+
+
+class IdLists:
+    """Numbered lists of ids, one after the other in one array."""
+
+    def __init__(self):
+        self.ids, self.used = np.empty(1 << 12, np.uint32), 0
+        self.firsts, self.counts = np.empty((2, 1 << 12), int)
+        self.lists = 0
+
+    def add(self, rows: np.ndarray) -> None:
+        """Adds each row of a table of ids as a list."""
+        lists, used = self.lists + len(rows), self.used + rows.size
+        if used > len(self.ids):
+            self.ids = np.append(self.ids, np.empty(2 * used, np.uint32))
+        if lists > len(self.firsts):
+            more = np.empty(2 * lists, np.int64)
+            self.firsts, self.counts = np.append(self.firsts, more), np.append(self.counts, more)
+        self.ids[self.used:used] = rows.ravel()
+        self.firsts[self.lists:lists] = np.arange(self.used, used, rows.shape[1])
+        self.counts[self.lists:lists] = rows.shape[1]
+        self.lists, self.used = lists, used
+
+
+class ByteStrings:
+    """A byte string for each id, all in one buffer, with the offset and length of each."""
+
+    def __init__(self, strings: dict[int, bytes]):
+        self.buffer = np.frombuffer(b"".join(strings.values()), np.uint8)
+        sizes = np.array([len(b) for b in strings.values()])
+        self.lengths, self.offsets = np.zeros((2, max(strings) + 1), np.int64)
+        self.lengths[list(strings)], self.offsets[list(strings)] = sizes, np.cumsum(sizes) - sizes
+
+    def joined(self, ids: np.ndarray) -> bytes:
+        """The strings of ``ids`` one after the other, gathered in parts of bounded size."""
+        parts = (ids[i:i + GATHERED_IDS] for i in range(0, len(ids), GATHERED_IDS))
+        return b"".join(gather(self.buffer, self.offsets[p], self.lengths[p]).tobytes() for p in parts)
+
+
 class ByteBpe:
     """Encodes and decodes texts with one vocabulary of ranked byte strings."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.pieces = {i: b for b, i in ranks.items()}
-        self.pair_keys, self.pair_ids = _pair_table(ranks)
+        keys, self.pair_ids = _pair_table(ranks)
+        self.pairs = WordTable()
+        self.pairs.add((keys >> 32).astype(np.uint64), (keys & 0xFFFFFFFF).astype(np.uint64))
+        self.pair_ids = np.append(self.pair_ids, NO_PAIR)
         self.bytes_to_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        # Ids of each piece met so far, as little-endian 32-bit integers.
-        self.cache: dict[bytes, bytes] = {}
-
-    def _learn(self, pieces: set[bytes]) -> None:
+        # What joins two single bytes, which every piece starts from.
+        self.byte_pairs = np.array([ranks.get(bytes([a, b]), NO_PAIR) for a in range(256) for b in range(256)])
+        self.token_bytes = ByteStrings(self.pieces)
+        self._forget()
+
+    def _forget(self) -> None:
+        """Starts anew with no pieces remembered."""
+        # The number of each piece by its bytes, and the ids of each number.
+        self.known, self.long = WordTable(), {}
+        self.piece_ids = IdLists()
+
+    def _learn(self, pieces: Iterable[bytes]) -> None:
         """Merges new pieces, those of one length together, and remembers them."""
         by_length: dict[int, list[bytes]] = {}
         for piece in pieces:
             by_length.setdefault(len(piece), []).append(piece)
         for length, same in by_length.items():
             if length > LONG_PIECE:
-                self.cache.update((p, np.array(merge(p, self.ranks), "<u4").tobytes()) for p in same)
+                for piece in same:
+                    self._remember([piece], length, np.array([merge(piece, self.ranks)], np.uint32))
             else:
-                self._merge_together(same, length)
+                self._merge_together(np.array(same, object), length)
+
+    def _remember(self, pieces: list[bytes], length: int, ids: np.ndarray) -> None:
+        """Keeps the ids of pieces of one length, a row for each."""
+        if length > SHORT_PIECE:
+            numbers = range(self.known.used, self.known.used + len(pieces))
+            self.long.update(zip(pieces, numbers))
+            low, high = np.array(numbers, np.uint64), np.full(len(pieces), NO_LENGTH)
+        else:
+            padded = np.zeros((len(pieces), 16), np.uint8)
+            padded[:, :length] = np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, length)
+            padded[:, 15] = length
+            low, high = padded.view("<u8").T
+        self.known.add(low, high)
+        self.piece_ids.add(ids)
 
     def _joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The id, which is also the rank, of each joined pair; NO_PAIR if it is no token."""
-        keys = (left << 32) + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ids[at], NO_PAIR)
+        return self.pair_ids[self.pairs.find(left.astype(np.uint64), right.astype(np.uint64))]
 
-    def _merge_together(self, pieces: list[bytes], length: int) -> None:
+    def _merge_together(self, pieces: np.ndarray, length: int) -> None:
         """Merges many pieces of one length: one pair in each of them at a time."""
-        ids = self.bytes_to_ids[np.frombuffer(b"".join(pieces), np.uint8)].reshape(-1, length)
+        raw = np.frombuffer(b"".join(pieces), np.uint8).reshape(-1, length)
+        ids = self.bytes_to_ids[raw]
         which = np.arange(len(pieces))
-        costs = self._joined(ids[:, :-1], ids[:, 1:])
+        costs = self.byte_pairs[raw[:, :-1].astype(np.int32) * 256 + raw[:, 1:]]
         while len(which):
             width = ids.shape[1]
             best = costs.argmin(axis=1) if width > 1 else None
             done = np.ones(len(which), bool) if best is None else costs[np.arange(len(which)), best] == NO_PAIR
-            raw = ids[done].astype("<u4").tobytes()
-            self.cache.update((pieces[k], raw[i * 4 * width:(i + 1) * 4 * width])
-                              for i, k in enumerate(which[done].tolist()))
+            if done.any():
+                self._remember(pieces[which[done]].tolist(), length, ids[done])
             if done.all():
                 return
-            ids, costs, which, best = ids[~done], costs[~done], which[~done], best[~done]
+            if done.any():
+                ids, costs, which, best = ids[~done], costs[~done], which[~done], best[~done]
             rows = np.arange(len(which))
             ids[rows, best] = costs[rows, best]
             keep = np.ones(ids.shape, bool)
@@ -233,9 +359,8 @@ class ByteBpe:
             keep[rows, best] = False
             costs = costs[keep].reshape(len(rows), width - 2)
             for at in (best - 1, best):
-                fits = (at >= 0) & (at < width - 2)
-                costs[rows[fits], at[fits]] = self._joined(ids[rows[fits], at[fits]],
-                                                           ids[rows[fits], at[fits] + 1])
+                fits = np.flatnonzero((at >= 0) & (at < width - 2))
+                costs[fits, at[fits]] = self._joined(ids[fits, at[fits]], ids[fits, at[fits] + 1])
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text, in order."""
@@ -259,23 +384,44 @@ class ByteBpe:
         ends = np.cumsum([len(t) for t in texts])
         firsts = np.unique(np.append(0, ends[:-1]))
         starts = piece_starts(codes, firsts[firsts < len(codes)])
-        by_text = np.searchsorted(starts, ends).tolist()
+        by_text = np.searchsorted(starts, ends)
         if len(raw) > len(codes):
             width = 1 + (codes > 0x7F) + (codes > 0x7FF).astype(np.int8) + (codes > 0xFFFF)
             starts = (np.cumsum(width) - width)[starts]
-        cuts = np.append(starts, len(raw)).tolist()
-        pieces = [raw[i:j] for i, j in zip(cuts, cuts[1:])]
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        self._learn(set(pieces).difference(self.cache))
-        known, a = self.cache.__getitem__, 0
-        for b in by_text:
-            yield np.frombuffer(b"".join(map(known, pieces[a:b])), "<u4")
-            a = b
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        pieces = self.pieces
-        return b"".join([pieces[i] for i in ids])
+        ids, counts = self._ids_of_pieces(raw, starts, np.diff(starts, append=len(raw)))
+        cuts = np.append(0, np.cumsum(counts))[by_text].tolist()
+        for a, b in zip([0, *cuts], cuts):
+            yield ids[a:b]
+
+    def _ids_of_pieces(self, raw: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces in one array, and how many each has."""
+        if self.known.used > CACHED_PIECES:
+            self._forget()
+        # The 64-bit word that starts at each byte.
+        words = np.ndarray(len(raw) + 9, "<u8", raw + bytes(16), strides=(1,))
+        low = words[starts] & WORD_MASKS[np.minimum(lengths, 8)]
+        high = words[np.minimum(starts + 8, len(raw))] & WORD_MASKS[np.clip(lengths - 8, 0, 7)]
+        high |= lengths.astype(np.uint64) << np.uint64(56)
+        numbers = self.known.find(low, high)
+        long = np.flatnonzero(lengths > SHORT_PIECE)
+        long_pieces = [raw[i:i + n] for i, n in zip(starts[long].tolist(), lengths[long].tolist())]
+        numbers[long] = 0
+        new = np.flatnonzero(numbers < 0)
+        fresh = {raw[i:i + n] for i, n in zip(starts[new].tolist(), lengths[new].tolist())}
+        self._learn(fresh.union(set(long_pieces).difference(self.long)))
+        numbers[new] = self.known.find(low[new], high[new])
+        numbers[long] = [self.long[piece] for piece in long_pieces]
+        counts = self.piece_ids.counts[numbers]
+        return gather(self.piece_ids.ids, self.piece_ids.firsts[numbers], counts), counts
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for."""
+        return self.token_bytes.joined(ids)
+
+    @cached_property
+    def decimals(self) -> ByteStrings:
+        """Every id in decimal digits, with a comma behind it."""
+        return ByteStrings({i: b"%d," % i for i in self.pieces})
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -319,8 +465,7 @@ def decoded(ids: Column, codec: Broadcast) -> Column:
     """The bytes that token ids stand for; null ids give null."""
     @F.arrow_udf("binary")
     def decode(rows: pa.Array) -> pa.Array:
-        return pa.array((codec.value.decode(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows),
-                        pa.binary())
+        return pa.array((codec.value.decode(r.values.to_numpy()) if r.is_valid else None for r in rows), pa.binary())
 
     return decode(ids)
 
@@ -335,9 +480,15 @@ def round_trip_digests(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     repeated rows give repeated results.
     """
     codec = share_codec(docs.sparkSession, vocabulary)
-    ids = docs.select(F.col(id_col), encoded(F.col(text_col), codec).alias("ids"))
-    both = ids.select(id_col, "ids", decoded(F.col("ids"), codec).alias("bytes"))
-    return both.select(
-        id_col, F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
-        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+    # Encoded, decoded and digested in one pass, so that no ids or copies of texts go back to Spark.
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(texts: pa.Array) -> pa.Array:
+        found = [(len(ids), sha256(codec.value.decimals.joined(ids)[:-1]).hexdigest(),
+                  sha256(codec.value.decode(ids)).hexdigest()) for ids in codec.value.encode(t.as_py() for t in texts)]
+        columns = list(zip(*found)) or [[], [], []]
+        return pa.StructArray.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.string(), pa.string()))],
+            ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col(id_col), digests(F.col(text_col)).alias("found")).select(id_col, "found.*")

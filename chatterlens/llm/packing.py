@@ -10,7 +10,7 @@ sequence is a sliding-window minimum, kept in a monotone queue.
 from __future__ import annotations
 
 import zlib
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from itertools import batched
 
@@ -41,7 +41,12 @@ def best_cuts(positions: list[int], penalties: list[int], size: int, exact: list
     padded to ``size``.
     """
     cost, start = [0] * len(positions), [0] * len(positions)
-    index = {p: i for i, p in enumerate(positions)}
+    # For each position the cuts that lie exactly one of the lengths before it.
+    ends, before = np.array(positions), defaultdict(list)
+    for length in exact:
+        k = np.searchsorted(ends, ends - length)
+        for j in np.flatnonzero(ends[k] == ends - length).tolist():
+            before[j].append(int(k[j]))
     queue = deque([(positions[0], 0)])  # (cost + position, index), both rising
     for j in range(1, len(positions)):
         p = positions[j]
@@ -49,10 +54,10 @@ def best_cuts(positions: list[int], penalties: list[int], size: int, exact: list
             queue.popleft()
         least, i = queue[0]
         least += size - p
-        for length in exact:
-            k = index.get(p - length)
-            if k is not None and cost[k] < least:
-                least, i = cost[k], k
+        if j in before:
+            for k in before[j]:
+                if cost[k] < least:
+                    least, i = cost[k], k
         cost[j], start[j] = least + penalties[j], i
         key = cost[j] + p
         while queue and queue[-1][0] >= key:
