@@ -1,13 +1,16 @@
 """Main text of web pages by the distribution of text over lines.
 
-Markup is stripped so that every block element is a line. Menus, adverts and
-the like, told by their element or its class, leave no lines, so that text on
-both sides of them stays together. Summing text
-lengths over a sliding window of lines gives a curve that surges where the
-article starts and dives where it ends; the text between is kept, short
-paragraphs included. Article elements weigh in: their text and the text around
-them have curves of their own, and if the longest stretch lies in one, the text
-of all of them is kept.
+Markup is stripped so that every block with text is a line. Summing text lengths
+over a sliding window of lines gives a curve that surges where the article starts
+and dives where it ends; all text between the first surge and the last dive is
+kept, short paragraphs included. Text of links does not count for the
+curve, so lists of links around the article stay outside.
+
+Menus, adverts and the like, told by their element or its class, leave no lines.
+A class is a hint only: an element that holds much of the page's text is not
+left out for a word in its name. Article elements weigh in: their text and the
+text around them have curves of their own, and if the longest stretch lies in
+one, the text of all of them is kept.
 """
 
 from __future__ import annotations
@@ -25,8 +28,12 @@ from pyspark.sql import functions as F
 from chatterlens.session import ship_package
 
 WINDOW = 5
-# A second stretch of text counts if it has this share of the longest one's text.
+# Characters in a window from which on it is part of the article.
+SURGE = 40
+# The text around article elements, or an article beside a longer text, counts if it has this share of the longest.
 LEAST_SHARE = 0.3
+# An element with so many characters and half of the page's text is not beside the article.
+MUCH_TEXT = 250
 
 # What holds no markup. Without an end, all that follows is a comment or code too.
 RAW = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
@@ -36,13 +43,19 @@ NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)
 # Elements whose content is no text of the page.
 HIDDEN = {"title", "noscript", "template", "iframe", "svg"}
 # Elements beside the article.
-BESIDE = set("nav aside footer form menu dialog button select textarea".split())
-# Words in an element's class, id or role that mark it as such.
-BESIDE_NAMES = set("""
-ad ads advert adverts advertisement banner sponsored promo cookie cookies consent notice sidebar menu nav navbar
-navigation breadcrumb breadcrumbs footer header masthead comment comments disqus share sharing social related
-newsletter subscribe popup modal contentinfo complementary search
+BESIDE = set("nav aside footer menu dialog button select textarea".split())
+# Words in an element's class, id or role that mark it as such. The first ones
+# mean it, unless the page's main heading is inside; the others also occur in names of the page's frame.
+NEVER_ARTICLE = set("""
+ad ads advert adverts advertisement sponsored promo cookie cookies consent comment comments disqus newsletter subscribe
 """.split())
+SELDOM_ARTICLE = set("""
+notice sidebar menu nav navbar navigation breadcrumb breadcrumbs footer share sharing social related popup modal
+contentinfo complementary search
+""".split())
+# These also name the head of an article, if it is inside one or its name says so.
+HEADS = {"header", "masthead", "banner"}
+ARTICLE_NAMES = set("article entry post story headline".split())
 WITHIN_LINE = set("""
 a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup
 time tt u var wbr
@@ -51,15 +64,25 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 ARTICLE = {"article", "main"}
 
 
-def _is_beside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in HIDDEN or name in BESIDE or name == "header" and not in_article:
+HEADINGS = {f"h{n}" for n in range(1, 7)}
+
+
+def _is_beside(name: str, attributes: str, in_article: bool, much_text: bool, main_heading: bool) -> bool:
+    """Whether an element lies beside the article, given what it holds."""
+    if name in HIDDEN or name in BESIDE:
         return True
+    if name in ("header", "form"):
+        return not much_text and not (name == "header" and in_article)
     if name in ("html", "body", "main") or "=" not in attributes:
         return False
     words = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower())}
     if name == "article":
         return bool(words & {"comment", "comments"})
-    return bool(words & BESIDE_NAMES)
+    if words & NEVER_ARTICLE:
+        return not main_heading
+    if words & HEADS and not in_article and not words & ARTICLE_NAMES:
+        return not much_text
+    return bool(words & SELDOM_ARTICLE) and not much_text and not main_heading
 
 
 class Line(NamedTuple):
@@ -67,6 +90,8 @@ class Line(NamedTuple):
     # Number of the outermost article element around the line, 0 outside of all.
     article: int
     headline: bool
+    # Characters outside links; those of a heading all count.
+    weight: int
 
 
 def _end_tags(tags: list[re.Match]) -> dict[int, int]:
@@ -83,40 +108,48 @@ def _end_tags(tags: list[re.Match]) -> dict[int, int]:
 
 
 def text_lines(html: str) -> list[Line]:
-    """The text of each block in page order.
+    """The text of each block in page order, without blocks that have none.
 
-    Markup without text leaves empty lines, but not around what lies beside the
-    article, nor around article elements. Of an element beside the article that
-    has no end tag, only the first line is left out, and nothing of a hidden one.
+    Of an element beside the article that has no end tag, only the first line is
+    left out, and nothing of a hidden one.
     """
     html = RAW.sub(" ", html)
     tags = list(TAG.finditer(html))
     ends = _end_tags(tags)
+    # Characters outside links, and main headings, before each tag.
+    before, headings, at, link = [0], [0], 0, 0
+    for i, tag in enumerate(tags):
+        name = (tag[2] or "").lower()
+        before.append(before[-1] + (len(html[at:tag.start()].strip()) if i > link else 0))
+        headings.append(headings[-1] + (name in ("h1", "main") and not tag[1]))
+        at = tag.end()
+        if name == "a" and not tag[1] or name in HIDDEN and not tag[1]:
+            link = max(link, ends.get(i, 0))
+
+    def beside(i: int, name: str, attributes: str) -> bool:
+        end = ends.get(i, i)
+        return _is_beside(name, attributes, bool(article), before[end + 1] - before[i + 1] >= max(MUCH_TEXT, before[-1] / 2),
+                          headings[end + 1] > headings[i + 1])
+
     lines, line, at = [], [], 0
     article, articles = 0, 0
     # The next tag that counts, and the first one with text before it that does.
     resumed = shown = 0
-    hidden = 0  # the end of hidden content
-    joined = False
+    hidden = link = 0  # the ends of hidden content and of a link
+    weight = 0
 
-    def end_line(headline: bool = False) -> None:
-        nonlocal joined
+    def end_line(heading: str = "") -> None:
+        nonlocal weight
         text = " ".join("".join(line).split())
+        if text:
+            lines.append(Line(text, articles if article else 0, heading == "h1", len(text) if heading else weight))
         line.clear()
-        if text or not joined:
-            lines.append(Line(text, articles if article else 0, headline))
-        joined = joined and not text
-
-    def join_lines() -> None:
-        """Leaves no empty line between the last text and the next."""
-        nonlocal joined
-        while lines and not lines[-1].text:
-            lines.pop()
-        joined = True
+        weight = 0
 
     for i, tag in enumerate(tags):
         if i >= shown:
             line.append(unescape(html[at:tag.start()]))
+            weight += len(line[-1].strip()) if i > link or not link else 0
         at = tag.end()
         closing, name, attributes = tag[1], (tag[2] or "").lower(), tag[3] or ""
         if not name:
@@ -125,17 +158,18 @@ def text_lines(html: str) -> list[Line]:
             hidden = max(hidden, ends.get(i, 0))
         if i < resumed:
             # A visible article is never part of what lies beside it.
-            if closing or name not in ARTICLE or i < hidden or _is_beside(name, attributes, False):
+            if closing or name not in ARTICLE or i < hidden or beside(i, name, attributes):
                 continue
             resumed, shown = i, i + 1
         if name in WITHIN_LINE:
             if name == "br":
                 line.append(" ")
-            if closing or "=" not in attributes or not _is_beside(name, attributes, bool(article)):
+            if name == "a" and not closing:
+                link = ends.get(i, link)
+            if closing or "=" not in attributes or not beside(i, name, attributes):
                 continue
-        end_line(name == "h1" and bool(closing))
-        if not closing and name not in VOID and _is_beside(name, attributes, bool(article)):
-            join_lines()
+        end_line(name if closing and name in HEADINGS else "")
+        if not closing and name not in VOID and beside(i, name, attributes):
             # A paragraph ends where the next block starts, whatever end tags follow.
             if i in ends and name != "p":
                 resumed = shown = ends[i] + 1
@@ -144,20 +178,24 @@ def text_lines(html: str) -> list[Line]:
                                 and tags[j][2].lower() not in WITHIN_LINE), len(tags))
                 shown = resumed + 1
         elif name in ARTICLE:
-            join_lines()
             articles += not closing and not article
             article = max(0, article - 1) if closing else article + 1
     if len(tags) >= shown:
         line.append(unescape(html[at:]))
+        weight += len(line[-1].strip())
     end_line()
     return lines
 
 
-def stretches(sizes: list[int]) -> list[tuple[int, int]]:
-    """Start and end of each run of lines that have text in the window around them."""
-    window = np.convolve(np.pad(sizes, WINDOW // 2), np.ones(WINDOW, int), "valid")
-    inside = np.pad(window > 0, 1)
-    return np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).tolist()
+def main_stretch(weights: list[int], surge: int = SURGE) -> tuple[int, int]:
+    """The lines from the first surge of the text curve to its last dive; all lines if it never surges.
+
+    Every line of a window that is full enough belongs to it, but for lists of links at both ends.
+    """
+    window = np.convolve(np.pad(weights, WINDOW // 2), np.ones(WINDOW, int), "valid")
+    inside = np.convolve(window >= surge, np.ones(WINDOW, int), "same")[:len(weights)] if len(weights) > WINDOW else window
+    lines = np.flatnonzero((inside > 0) & (np.array(weights) > 0))
+    return (int(lines[0]), int(lines[-1]) + 1) if len(lines) else (0, len(weights))
 
 
 def main_text(html: str | None) -> str:
@@ -168,8 +206,9 @@ def main_text(html: str | None) -> str:
         places[line.article].append(i)
     found = []
     for article, own in places.items():
-        sizes = [len(lines[i].text) for i in own]
-        found += [(sum(sizes[a:b]), article, own[a:b]) for a, b in stretches(sizes)]
+        # An article element shows by itself where the article is, so any text in it is enough.
+        first, end = main_stretch([lines[i].weight for i in own], 1 if article else SURGE)
+        found.append((sum(lines[i].weight for i in own[first:end]), article, own[first:end]))
     if not found:
         return ""
     longest, in_article, _ = max(found)
@@ -177,7 +216,7 @@ def main_text(html: str | None) -> str:
     if not any(lines[i].headline for i in kept):
         # The headline may stand apart from its article.
         kept.update(i for i in places[0] if lines[i].headline)
-    return " ".join(lines[i].text for i in sorted(kept) if lines[i].text)
+    return " ".join(lines[i].text for i in sorted(kept))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -185,7 +224,9 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """``id_col``, ``url_col``, the main ``text`` and its length ``n_chars`` of every page.
 
     White space in a block becomes one space and character references are
-    decoded. A null page, or one without text, gives an empty text.
+    decoded. A null page, or one without text, gives an empty text. Pages are
+    read whole, whatever their length; repeated rows give repeated results, an
+    empty table none, and further columns are ignored.
     """
     ship_package(pages.sparkSession)
 

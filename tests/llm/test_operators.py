@@ -215,6 +215,36 @@ def test_article_elements_only_weigh_in_on_the_main_text():
     assert html_text.main_text(f"<h1>Title</h1><main>{story}</main>") == f"Title {text}"
 
 
+STORY = "<p>A long paragraph of the story itself.</p>" * 8
+STORY_TEXT = " ".join(["A long paragraph of the story itself."] * 8)
+LINKS = "<ul>" + "<li><a href=x>Some linked page</a></li>" * 6 + "</ul>"
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"<article><header class=entry-header><h1>Head</h1><p>Lead.</p></header>{STORY}</article>", f"Head Lead. {STORY_TEXT}"),
+    (f"<div class=article-header><h1>Head</h1></div>{STORY}", f"Head {STORY_TEXT}"),
+    (f'<div class="content social-policy">{STORY}</div>', STORY_TEXT),
+    (f"<form id=aspnetForm><div id=header>Site</div>{STORY}</form>", STORY_TEXT),
+    (f"<div id=search-results-page><h2>Head</h2>{STORY}</div>", f"Head {STORY_TEXT}"),
+    (f"<p>Short opening.</p>{'<div></div>' * 8}{STORY}", f"Short opening. {STORY_TEXT}"),
+    # Only the text curve tells these lists and words from the story.
+    (f"{LINKS}{STORY}<p>End.</p>{LINKS}", f"{STORY_TEXT} End."),
+    ("<p>Home<p>News<p>Mail<p>Help" + LINKS + STORY, STORY_TEXT),
+])
+def test_names_of_the_frame_and_links_around_it_leave_the_article_whole(page, text):
+    assert html_text.main_text(page) == text
+
+
+def test_every_page_gives_one_row(spark):
+    pages = [(1, "u", f"<article>{STORY}</article>", "x"), (2, None, None, "x"), (3, "", "", "x"), (1, "u", f"<article>{STORY}</article>", "x"),
+             (4, "v", "<p>word</p>" * 50_000, "x")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string, text string")
+    found = sorted((r.page_id, r.n_chars, len(r.text)) for r in html_text.extract_text(table).collect())
+    n = len(STORY_TEXT)
+    assert found == [(1, n, n), (1, n, n), (2, 0, 0), (3, 0, 0), (4, 249_999, 249_999)]
+    assert html_text.extract_text(table.limit(0)).collect() == []
+
+
 def test_adverts_do_not_part_the_main_text():
     advert = "<div><div class=ad><p>Buy!</p></div></div>" * 3
     story = "<p>A long paragraph of the story itself.</p>" * 5
