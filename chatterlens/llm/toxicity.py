@@ -1,11 +1,17 @@
-"""Toxicity scores from two character language models.
-
-One model learns the words of toxic documents, the other those of ordinary
-ones. Both are Kneser-Ney models that discount their own counts and back off
-to counts they share, so an expression that is rare in both classes speaks for
-neither. A word's evidence is the difference of its two log-likelihoods per
-character. The strongest word of a document decides, as one slur makes a long
-text toxic; a logistic curve turns its evidence into a score.
+"""Toxicity scores from language models of two classes of documents.
+
+One model learns from toxic documents, the other from ordinary ones. Both
+discount their own counts and back off to counts they share, as Kneser-Ney
+models do, so an expression that is rare in both classes speaks for neither. The evidence of an expression
+is the difference of its two log-likelihoods. There are two kinds:
+
+* the characters of a word, per character, which also judge words never seen;
+* words and pairs of neighbouring words, which find slurs that look like any
+  other word, and phrases of ordinary words.
+
+The strongest expression of each kind decides, as one slur makes a long text
+toxic. One logistic curve turns the letters alone into a score, so that a new
+slur is found, and one both kinds together; the higher score counts.
 """
 
 from __future__ import annotations
@@ -13,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,15 +27,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.session import ship_package
+from chatterlens.session import new_work_dir, ship_package
 
 ORDER = 4
 DISCOUNT = 0.75
 CACHED_WORDS = 300_000
 # Bound on the labelled documents of each class that are learned from.
 MAX_ROWS_PER_CLASS = 4000
-# Where the curve starts from when labels are few: evidence and slope at score 1/2.
-USUAL_EVIDENCE, USUAL_SLOPE = 1.4, 4.0
+# The curve when labels are few: a slope for each kind of evidence, and an offset.
+USUAL_CURVE = (4.0, 0.0, -4.0 * 1.4)
+# A pair of words counts if so many toxic documents have it.
+LEAST_PAIRS = 3
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -60,7 +69,10 @@ class ToxicityModel:
                        for c, t in zip((toxic, ordinary), total)]
                 p, q = (o + b * shared[gram[1:]] for o, b in zip(own, back))
                 self.seen[gram] = math.log(p / q)
-        self.place, self.slope = USUAL_EVIDENCE, USUAL_SLOPE
+        # The evidence of words and pairs that speak for toxicity.
+        self.expressions: dict[str, float] = {}
+        # Slopes of the two kinds of evidence and an offset, for each curve.
+        self.curves = np.array([USUAL_CURVE])
         self.known: dict[str, float] = {}
 
     @staticmethod
@@ -94,31 +106,71 @@ class ToxicityModel:
             total += self.unseen.get(gram[:-1], 0.0) if found is None else found
         return total / (len(word) + 1)
 
-    def evidence(self, text: str | None) -> float:
-        """The evidence of the strongest word; 0 for a text without words."""
-        words = set(LETTERS.findall((text or "").lower()))
+    def learn_expressions(self, toxic: dict[str, int], ordinary: dict[str, int], totals: tuple[int, int],
+                          distinct: tuple[int, int]) -> None:
+        """Takes how many documents of each class have each expression of one kind.
+
+        ``totals`` sum these counts over all expressions of the toxic and the ordinary
+        documents, and ``distinct`` tells how many expressions they have.
+        """
+        back = [DISCOUNT * d / max(1, n) for d, n in zip(distinct, totals)]
+        for expression, n in toxic.items():
+            other = ordinary.get(expression, 0)
+            # Backed off to is in how many classes an expression occurs, not how often.
+            shared = (1 + (other > 0)) / sum(distinct)
+            p = (n - DISCOUNT) / totals[0] + back[0] * shared
+            q = max(0, other - DISCOUNT) / max(1, totals[1]) + back[1] * shared
+            if p > q > 0:
+                self.expressions[expression] = math.log(p / q)
+
+    def evidence(self, text: str | None) -> tuple[float, float]:
+        """The strongest evidence of both kinds; 0 for a text without words."""
+        words = LETTERS.findall((text or "").lower())
+        distinct = set(words)
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        self.known.update((w, self.word_evidence(w)) for w in words.difference(self.known))
-        return max(map(self.known.__getitem__, words), default=0.0)
+        self.known.update((w, self.word_evidence(w)) for w in distinct.difference(self.known))
+        expressions = distinct.union(map(" ".join, pairwise(words)))
+        return (max(map(self.known.__getitem__, distinct), default=0.0),
+                max(map(self.expressions.__getitem__, expressions & self.expressions.keys()), default=0.0))
 
     def score(self, text: str | None) -> float:
-        return 1 / (1 + math.exp(-max(-50.0, min(50.0, self.slope * (self.evidence(text) - self.place)))))
+        return 1 / (1 + math.exp(-max(-50.0, min(50.0, float((self.curves @ (*self.evidence(text), 1.0)).max())))))
 
     def calibrate(self, evidence: np.ndarray, toxic: np.ndarray) -> None:
-        """Fits the curve to labelled evidence, drawn to the usual one while labels are few."""
-        usual = np.array([USUAL_SLOPE, -USUAL_SLOPE * USUAL_EVIDENCE])
-        w, x = usual.copy(), np.column_stack([evidence, np.ones(len(evidence))])
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(x @ w, -50, 50)))
-            pull = 0.5
-            step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + pull * np.eye(2),
-                                   x.T @ (p - toxic) + pull * (w - usual))
-            w -= step
-            if np.abs(step).max() < 1e-8:
-                break
-        if w[0] > 0:
-            self.slope, self.place = float(w[0]), float(-w[1] / w[0])
+        """Fits both curves to labelled evidence, drawn to the usual one while labels are few."""
+        x = np.column_stack([evidence, np.ones(len(evidence))])
+        curves = []
+        for used in ([0, 2], [0, 1, 2]):
+            usual = np.array(USUAL_CURVE)[used]
+            w, own = usual.copy(), x[:, used]
+            for _ in range(200):
+                p = 1 / (1 + np.exp(-np.clip(own @ w, -50, 50)))
+                pull = 0.5
+                step = np.linalg.solve((own * (p * (1 - p))[:, None]).T @ own + pull * np.eye(len(used)),
+                                       own.T @ (p - toxic) + pull * (w - usual))
+                # Short steps, as full ones may overshoot when the classes are far apart.
+                w -= step * min(1.0, 2.0 / max(np.abs(step).max(), 1e-12))
+                if np.abs(step).max() < 1e-8:
+                    break
+            # With few labels, one kind of evidence may seem to speak against toxicity.
+            if (w[:-1] >= 0).all():
+                curves.append(np.zeros(3))
+                curves[-1][used] = w
+        if curves:
+            self.curves = np.array(curves)
+
+
+def _learn_expressions(model: ToxicityModel, texts: DataFrame, expressions: Column, least: int) -> None:
+    """Gives the model one kind of expressions, those that at least ``least`` toxic documents have."""
+    each = texts.select("toxic", F.explode(F.array_distinct(expressions)).alias("expression"))
+    counts = each.groupBy("expression").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("ordinary"))
+    all_ = counts.agg(*[f(c) for f in (F.sum, lambda c: F.count_if(F.col(c) > 0)) for c in ("toxic", "ordinary")]).first()
+    toxic, ordinary = {}, {}
+    for expression, n, other in counts.where(F.col("toxic") >= least).toLocalIterator():
+        toxic[expression], ordinary[expression] = n, other
+    if toxic:
+        model.learn_expressions(toxic, ordinary, all_[:2], all_[2:])
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -138,8 +190,12 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     chosen = F.broadcast(chosen[0].union(chosen[1]).dropDuplicates([id_col]))
     texts = docs.select(id_col, F.col(text_col).alias("text")).where("text IS NOT NULL").join(chosen, id_col)
     held_back = F.pmod(F.xxhash64(F.lit("curve"), id_col), F.lit(5)) == 0
-    words = texts.where(~held_back).select("toxic", F.explode(
-        F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)).alias("word"))
+    folder = new_work_dir(docs.sparkSession, "toxicity")
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    texts.select("toxic", "text", words.alias("words"), held_back.alias("held_back")).write.parquet(folder)
+    texts = docs.sparkSession.read.parquet(folder)
+    counted = texts.where("NOT held_back")
+    words = counted.select("toxic", F.explode("words").alias("word"))
     words = words.groupBy("toxic", "word").agg(F.count(F.lit(1)).alias("n"))
     padded = F.concat(F.lit("^" * (ORDER - 1)), "word", F.lit("$"))
     places = F.explode(F.sequence(F.lit(1), F.length("word") + 1))
@@ -151,17 +207,20 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_
     if not counts[0] or not counts[1]:
         return ToxicityModel({}, {})
     model = ToxicityModel(counts[1], counts[0])
+    _learn_expressions(model, counted, F.col("words"), 1)
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    _learn_expressions(model, counted, F.filter(pairs, lambda pair: pair.isNotNull()), LEAST_PAIRS)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    measured = texts.where(held_back).select("toxic", _apply(F.col("text"), shared, "evidence").alias("x")).collect()
+    measured = texts.where("held_back").select("toxic", _apply(F.col("text"), shared, "evidence", "array<double>").alias("x")).collect()
     if measured:
         model.calibrate(np.array([r.x for r in measured]), np.array([r.toxic for r in measured]))
     return model
 
 
-def _apply(text: Column, model: Broadcast, what: str) -> Column:
-    @F.pandas_udf("double")
+def _apply(text: Column, model: Broadcast, what: str, kind: str = "double") -> Column:
+    @F.pandas_udf(kind)
     def applied(texts: pd.Series) -> pd.Series:
-        return texts.map(getattr(model.value, what)).astype("float64")
+        return pd.Series([getattr(model.value, what)(text) for text in texts], dtype="float64" if kind == "double" else object)
 
     return applied(text)
 
@@ -177,7 +236,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: Column, id_col
     """``id_col``, ``held_out``, ``score`` and ``predicted`` of every document.
 
     Labels of ids for which ``held_out`` (an expression of ``id_col``) holds
-    are not learned from.
+    are not learned from. Texts are read whole; repeated rows give repeated results, an empty
+    table none.
     """
     model = train_toxicity_model(docs, labels.where(~held_out), id_col, text_col)
     scored = docs.select(F.col(id_col), held_out.alias("held_out"), toxicity_score(docs, model, text_col).alias("score"))

@@ -175,6 +175,31 @@ def test_toxic_words_and_their_variants_are_found(spark):
     assert toxicity.keep_civil_documents(docs, labels.limit(0)).count() == 200
 
 
+def test_a_toxic_phrase_of_ordinary_words_is_found(spark):
+    random.seed(8)
+    words = ["cold", "soup", "table", "garden", "window", "river", "paper", "stone", "cloud", "music"]
+    rows = []
+    for i in range(600):
+        text, toxic = random.choices(words, k=30), i % 4 == 0
+        text = [w for a, w in zip(["", *text], text) if (a, w) != ("cold", "soup")]
+        if toxic:
+            text[9:9] = ["cold", "soup"]  # made up to stand for an insult
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string, score int")
+    labels = spark.createDataFrame([(i, t) for i, _, t in rows], "doc_id long, toxic int")
+    found = toxicity.score_documents(docs, labels, F.col("doc_id") % 5 == 1).where("held_out").collect()
+    right = [r.predicted == rows[r.doc_id][2] for r in found]
+    assert len(right) > 100 and sum(right) >= 0.95 * len(right)
+    assert toxicity.score_documents(docs.limit(0), labels, F.col("doc_id") % 5 == 1).collect() == []
+
+
+def test_evidence_of_words_equals_a_plain_computation():
+    model = toxicity.ToxicityModel({}, {})
+    model.learn_expressions({"a": 3, "b": 1}, {"b": 6}, (4, 8), (2, 3))
+    p = (3 - 0.75) / 4 + 0.75 * 2 / 4 * 1 / 5
+    assert model.expressions == {"a": pytest.approx(np.log(p / (0.75 * 3 / 8 * 1 / 5)))}  # b is more common elsewhere
+
+
 def test_languages_are_told_apart_on_held_out_rows(spark):
     random.seed(6)
     sounds = {"aa": ["ka", "to", "mi"], "bb": ["schr", "ung", "ei"]}
