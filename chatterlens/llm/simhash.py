@@ -11,6 +11,9 @@ index entries are compared in full. An entry that many fingerprints share is
 not compared pair by pair: its members are indexed by every value at one bit's
 distance. Two fingerprints share such a value exactly if they differ in two
 bits at most, and no value has more than 65 of them.
+
+Every side of a join here grows with the documents. The joins are hinted to
+shuffle, because a broadcast would build such a side in the driver first.
 """
 
 from __future__ import annotations
@@ -78,11 +81,11 @@ def links(prints: DataFrame) -> DataFrame:
     """
     entries = _half_entries(prints)
     sizes = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
-    shared = entries.join(sizes, "entry")
+    shared = entries.join(sizes.hint("merge"), "entry")
     few = shared.where(F.col("members") <= PAIRED_UP_TO).select("entry", "fingerprint")
     other = few.select("entry", F.col("fingerprint").alias("dst"))
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("dst"))) <= MAX_BITS
-    pairs = few.join(other, (few["entry"] == other["entry"]) & (F.col("fingerprint") < F.col("dst")) & near)
+    pairs = few.join(other.hint("merge"), (few["entry"] == other["entry"]) & (F.col("fingerprint") < F.col("dst")) & near)
     pairs = pairs.select(F.col("fingerprint").alias("src"), "dst").distinct()
     many = shared.where(F.col("members") > PAIRED_UP_TO).select("fingerprint").distinct()
     around = F.explode(F.expr("""
@@ -108,10 +111,10 @@ def _grouped(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) ->
     prints.write.parquet(f"{folder}/distinct")
     prints = spark.read.parquet(f"{folder}/distinct")
     groups = connected_components(links(prints.select("fingerprint")), f"{folder}/components")
-    named = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
+    named = prints.join(groups.hint("merge"), prints["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component"))
     names = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named.join(names, "component").write.parquet(f"{folder}/named")
+    named.join(names.hint("merge"), "component").write.parquet(f"{folder}/named")
     return marked, spark.read.parquet(f"{folder}/named")
 
 
@@ -125,7 +128,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_
     other members. An empty table gives no rows.
     """
     marked, named = _grouped(docs, shingle_words, id_col, text_col)
-    return marked.join(named, "fingerprint").select(
+    return marked.join(named.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id")
 
