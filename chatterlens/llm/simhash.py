@@ -141,17 +141,21 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, id_col: str = "d
     documents of their own.
     """
     marked, named = _grouped(docs, shingle_words, id_col, text_col)
-    copies = marked.join(named, "fingerprint").where("id <> component_id").select(F.col("id").alias(id_col))
+    copies = marked.join(named.hint("merge"), "fingerprint").where("id <> component_id").select(
+        F.col("id").alias(id_col))
     unclear = marked.groupBy("id").count().where("count > 1 OR id IS NULL").select(F.col("id").alias(id_col))
     if unclear.isEmpty():
-        return docs.join(copies, id_col, "left_anti").select(*docs.columns)
-    clear = docs.where(F.col(id_col).isNotNull()).join(copies.union(unclear), id_col, "left_anti")
+        return docs.join(copies.hint("shuffle_hash"), id_col, "left_anti").select(*docs.columns)
+    clear = docs.where(F.col(id_col).isNotNull()).join(
+        copies.union(unclear).hint("shuffle_hash"), id_col, "left_anti")
     # An id that doesn't name one row is told apart by the fingerprint.
-    several = docs.join(unclear, id_col, "left_semi").select(*docs.columns).union(docs.where(F.col(id_col).isNull()))
+    several = docs.join(unclear.hint("shuffle_hash"), id_col, "left_semi").select(*docs.columns).union(
+        docs.where(F.col(id_col).isNull()))
     several = several.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"),
                              fingerprints(F.col(text_col), shingle_words).alias("fingerprint"))
     first = named.where(F.col("first_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(
         F.min("fingerprint").alias("kept"), F.min("component_id").alias("component_id"))
     once = several.dropDuplicates(["id", "fingerprint"]).join(
-        first, (F.col("fingerprint") == F.col("kept")) & F.col("id").eqNullSafe(F.col("component_id")), "left_semi")
+        first.hint("shuffle_hash"),
+        (F.col("fingerprint") == F.col("kept")) & F.col("id").eqNullSafe(F.col("component_id")), "left_semi")
     return clear.select(*docs.columns).union(once.select("row.*"))

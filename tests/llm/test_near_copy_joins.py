@@ -23,3 +23,9 @@ def test_links_and_groups_are_not_broadcast(spark, capsys):
     edges = spark.range(50).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
     assert broadcasts(components._hang(edges, F.lit(True)), capsys) == 0
     assert broadcasts(simhash.near_duplicates(documents(spark)), capsys) == 0
+
+
+def test_dropped_copies_are_not_broadcast(spark, capsys):
+    docs = documents(spark)
+    assert broadcasts(simhash.keep_one_per_group(docs), capsys) == 0
+    assert broadcasts(simhash.keep_one_per_group(docs.union(docs)), capsys) == 0
