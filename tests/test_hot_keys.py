@@ -38,3 +38,10 @@ def test_a_hot_key_is_spread_over_tasks(spark, sides):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert len(tasks) > 1 and max(r["count"] for r in tasks) < 1000
+
+
+def test_repeated_rows_are_not_broadcast(sides, capsys):
+    large, small = sides
+    spread_join(large, small, "key", "id", "left").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
