@@ -67,3 +67,9 @@ def test_a_kept_outbox_returns_only_the_rows_of_each_run(spark, sf_small, scratc
     for _ in range(2):
         records = P.collect_reddit_comments(spark, sf_small, outbox=scratch)
         assert_same(records, sf_small, P.COLLECT_REDDIT_COMMENTS_SQL)
+
+
+def test_titles_of_reddit_posts_are_not_broadcast(spark, sf_small, capsys):
+    P.reddit_records(spark, sf_small).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
