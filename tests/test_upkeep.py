@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from chatterlens.operators import topics
 from chatterlens.operators.communities import community_overlap
 from chatterlens.operators.topics import find_topics
 from chatterlens.operators.upkeep import changed_comments
@@ -96,6 +97,16 @@ def test_planted_topics_are_found_again(spark):
     assert find_topics(spark.createDataFrame([], "source string, id string, word string")).collect() == []
 
 
+def test_topics_of_many_comments_are_worked_out_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(topics, "DEAL_FROM", 300)
+    themes = [["goal", "match", "team"], ["flour", "oven", "sugar"]]
+    rows = [("reddit", str(i), w) for i in range(300) for w in themes[i % 2]]
+    found = find_topics(spark.createDataFrame(rows, "source string, id string, word string"), 2, 3)
+    assert {(r.comments, r.word) for r in found.collect()} == {(150, w) for theme in themes for w in theme}
+    found.explain()
+    assert "UDF" not in capsys.readouterr().out
+
+
 def test_own_words_are_left_out_besides_the_usual_ones(spark, sf_small):
     usual = {r.word for r in words.comment_tokens(spark, sf_small).collect()}
     first, second = sorted(filter(str.isalpha, usual))[:2]
