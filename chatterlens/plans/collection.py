@@ -11,7 +11,7 @@ from chatterlens.functions.times import utc_instant
 from chatterlens.operators import ingest as I
 from chatterlens.operators.decode import WIRE_FIELDS, decode_messages
 from chatterlens.operators.hot_keys import spread_join
-from chatterlens.session import new_work_dir, run_id
+from chatterlens.session import new_work_dir, partitions_for, run_id
 from chatterlens.sources.messages import to_messages, write_messages
 from chatterlens.sources.tables import path_exists, read_table
 
@@ -67,7 +67,10 @@ def collect_reddit_comments(spark: SparkSession, tables_dir: str, communities: S
     The messages land in a new folder under ``outbox`` (default: the shared
     folder) and this run's records are returned as read back from them.
     """
-    return _decoded(_publish(spark, reddit_records(spark, tables_dir, communities, since), outbox))
+    records = reddit_records(spark, tables_dir, communities, since)
+    with partitions_for(spark, read_table(spark, tables_dir, "reddit_comments").count()):
+        messages = _publish(spark, records, outbox)
+    return _decoded(messages)
 
 
 def _quarantine(spark: SparkSession, rejected: DataFrame, folder: str, key: list[str]) -> None:
@@ -93,8 +96,10 @@ def youtube_records(spark: SparkSession, tables_dir: str, state: str, top_videos
 
     videos = I.kept_videos(read_table(spark, tables_dir, "youtube_searches"), top_videos, queries)
     newest = I.newest_per_fetch(threads.where(F.col("error").isNull()), top_comments)
-    spread_join(newest, videos.select("video_id"), "video_id", "comment_id", "left_semi") \
-        .write.mode("errorifexists").parquet(f"{run}/newest")
+    items = threads.agg(F.sum(F.size("items"))).first()[0] or 0
+    with partitions_for(spark, items):
+        spread_join(newest, videos.select("video_id"), "video_id", "comment_id", "left_semi") \
+            .write.mode("errorifexists").parquet(f"{run}/newest")
     newest = spark.read.parquet(f"{run}/newest")
     _quarantine(spark, I.reject_bad_times(newest), f"{state}/quarantine/times", ["fetch_id", "position"])
 
@@ -104,7 +109,8 @@ def youtube_records(spark: SparkSession, tables_dir: str, state: str, top_videos
         emitted = spark.createDataFrame([], "comment_id string")
     fresh = I.drop_seen(I.keep_good_times(newest), emitted)
     records = I.harmonize_youtube(spread_join(fresh, videos, "video_id", "comment_id"))
-    records.write.mode("errorifexists").parquet(f"{run}/records")
+    with partitions_for(spark, newest.count()):
+        records.write.mode("errorifexists").parquet(f"{run}/records")
     return spark.read.parquet(f"{run}/records")
 
 
@@ -135,7 +141,8 @@ def publish_comment_messages(spark: SparkSession, tables_dir: str, outbox: str |
     """Both platforms' records as messages, one topic per platform."""
     state = state or new_work_dir(spark, "youtube-collector")
     youtube = youtube_records(spark, tables_dir, state)
-    messages = _publish(spark, reddit_records(spark, tables_dir).unionByName(youtube), outbox)
+    with partitions_for(spark, read_table(spark, tables_dir, "reddit_comments").count()):
+        messages = _publish(spark, reddit_records(spark, tables_dir).unionByName(youtube), outbox)
     remember_emitted(youtube, state)
     return messages
 

@@ -3,8 +3,11 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from chatterlens import session
 from chatterlens.plans import collection as P
+from chatterlens.sources.tables import read_table
 from tests.compare import assert_same, duck, norm
 
 CASES = [
@@ -73,3 +76,19 @@ def test_titles_of_reddit_posts_are_not_broadcast(spark, sf_small, capsys):
     P.reddit_records(spark, sf_small).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_more_comments_make_more_tasks_not_larger_ones(spark, sf_small, scratch, monkeypatch):
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    comments = read_table(spark, sf_small, "reddit_comments").count()
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", comments // 20)
+    spark.conf.set(names[1], "false")
+    try:
+        records = P.collect_reddit_comments(spark, sf_small, outbox=scratch)
+    finally:
+        spark.conf.set(names[1], before[1])
+    assert_same(records, sf_small, P.COLLECT_REDDIT_COMMENTS_SQL)
+    files = spark.read.parquet(scratch).groupBy(F.input_file_name()).count().collect()
+    assert len(files) > 10 and max(r["count"] for r in files) < comments / 4
+    assert [spark.conf.get(name) for name in names] == before
