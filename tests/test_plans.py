@@ -56,6 +56,12 @@ def test_per_title_top_words_limit_before_the_shuffle(spark, sf_mid):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_texts_of_a_title_are_shuffled_before_they_become_words(spark, sf_mid):
+    plan = plan_of(words.top_words_per_post(spark, sf_mid))
+    exchanges = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len(exchanges) == 1 and "hashpartitioning(post_title" in exchanges[0]
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf_mid):
     before = sorted(reports.post_toxicity(spark, sf_mid).collect())
     spark.conf.set("spark.sql.shuffle.partitions", "3")
